@@ -18,15 +18,19 @@ DEFAULT_NULL_MARKER = "\\N"
 MICROS_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def lossless_options(null_marker: str = DEFAULT_NULL_MARKER) -> dict[str, str]:
-    """CSV options under which every string, null and timestamp reads back unchanged."""
+def lossless_options(null_marker: str = DEFAULT_NULL_MARKER, *, reading: bool = False) -> dict[str, str]:
+    """CSV options under which every string, null and timestamp reads back unchanged.
+
+    Empty text is written as a quoted empty field and read back as empty
+    text; null is written as the marker.
+    """
     return {
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "quote": '"',
         "escape": '"',
         "nullValue": null_marker,
-        "emptyValue": '""',
+        "emptyValue": "" if reading else '""',
         "timestampFormat": MICROS_TIMESTAMP,
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         "dateFormat": "yyyy-MM-dd",
@@ -131,7 +135,7 @@ def read_csv(
     """Parse an extract back with the writer's options and the known schema."""
     options: dict[str, str] = {"header": str(header).lower(), "sep": sep, "multiLine": "true"}
     if lossless:
-        options.update(lossless_options(null_marker))
+        options.update(lossless_options(null_marker, reading=True))
     text = spark.read.options(**options).schema(csv_text_schema(schema)).csv(path)
     return from_csv_safe(text, schema)
 
