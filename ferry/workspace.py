@@ -2,12 +2,13 @@
 
 Staging tables, landing copies and streaming checkpoints must live in a folder
 that every executor can reach.  The cluster names that folder in the session
-setting ``spark.checkpoint.dir``; jobs read it from there and never fall back
-to a machine-local temporary folder.
+setting ``spark.checkpoint.dir``; jobs read it from there.  Only a local-mode
+session without the setting gets a fresh folder of this machine.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # In local mode every task runs in this process, so a folder of this
+        # machine is shared by all of them.
+        root = tempfile.mkdtemp(prefix="ferry-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set: jobs need a shared folder for intermediate data"
