@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.functions.schema import PERSON_COLUMNS
+from ferry.operators.windows import DEFAULT_MAX_ROWS, max_before, next_value
 
 VERSION_ORDER = ("updated_at", "landed_at", "file_id", "record_pos")
 
@@ -58,11 +59,12 @@ def latest_snapshot(records: DataFrame, files: DataFrame, columns: Sequence[str]
 HISTORY_VALUES = ("first_name", "last_name", "country", "balance", "email")
 
 
-def version_history(records: DataFrame, files: DataFrame) -> DataFrame:
+def version_history(records: DataFrame, files: DataFrame, *, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """A type-2 history: one row per (id, updated_at) with its validity interval.
 
     Versions sharing an (id, updated_at) are first reduced to their winner by
-    a partial aggregate; the window then orders only distinct versions.
+    a partial aggregate; the next version of each is then found in ordered
+    pieces, so a person with very many versions is spread over many tasks.
     """
     landed = with_landed_at(
         records.where(F.col("id").isNotNull() & F.col("updated_at").isNotNull()), files
@@ -76,23 +78,23 @@ def version_history(records: DataFrame, files: DataFrame) -> DataFrame:
             ).alias("__v")
         )
     )
-    w = Window.partitionBy("id").orderBy("updated_at")
-    valid_to = F.lead("updated_at").over(w)
-    return winners.select(
+    ordered = next_value(winners, "id", "updated_at", "valid_to", max_rows=max_rows)
+    return ordered.select(
         "id",
         F.col("updated_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         *[F.col(f"__v.{c}").alias(c) for c in HISTORY_VALUES],
     )
 
 
-def late_versions(records: DataFrame, files: DataFrame) -> DataFrame:
+def late_versions(records: DataFrame, files: DataFrame, *, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Records that landed after a newer version of the same person had landed.
 
     The newest version seen before each file is a running maximum over files
     in landing order.  It is computed on one row per (id, file) rather than
-    per record, then joined back to the records of that file.
+    per record, in ordered pieces for persons with very many files, then
+    joined back to the records of that file.
     """
     landed = with_landed_at(
         records.where(F.col("id").isNotNull() & F.col("updated_at").isNotNull()), files
@@ -100,14 +102,19 @@ def late_versions(records: DataFrame, files: DataFrame) -> DataFrame:
     per_file = landed.groupBy("id", "file_id", "landed_at").agg(
         F.max("updated_at").alias("__file_newest")
     )
-    earlier = (
-        Window.partitionBy("id")
-        .orderBy(F.unix_micros(F.col("landed_at")))
-        .rangeBetween(Window.unboundedPreceding, -1)
+    seen = (
+        max_before(
+            per_file,
+            "id",
+            "landed_at",
+            "__file_newest",
+            "newest_seen",
+            order_number=F.unix_micros(F.col("landed_at")),
+            max_rows=max_rows,
+        )
+        .select("id", "file_id", "newest_seen")
+        .where(F.col("newest_seen").isNotNull())
     )
-    seen = per_file.select(
-        "id", "file_id", F.max("__file_newest").over(earlier).alias("newest_seen")
-    ).where(F.col("newest_seen").isNotNull())
     return (
         landed.join(seen, ["id", "file_id"])
         .where(F.col("updated_at") < F.col("newest_seen"))
