@@ -28,9 +28,29 @@ def fold(text: str | None) -> str | None:
     return unicodedata.normalize("NFC", text.strip(UNICODE_WHITE_SPACE)).casefold()
 
 
-@F.pandas_udf(T.StringType())
-def fold_udf(values: pd.Series) -> pd.Series:
-    return values.map(fold, na_action="ignore")
+def _make_fold_udf():
+    """The folding step as an Arrow-batched UDF that carries its own code.
+
+    It is built inside this function so that it ships to Python workers by
+    value and needs nothing of this package installed there.
+    """
+    white_space = UNICODE_WHITE_SPACE
+
+    def fold_series(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return values.map(
+            lambda text: ud.normalize("NFC", text.strip(white_space)).casefold(), na_action="ignore"
+        )
+
+    # Folding is deterministic, but the optimizer must not move it: it would
+    # push a filter on the folded value below the distinct step, or infer it
+    # on the rows a semi-join keeps, and fold every row instead of every
+    # distinct value.
+    return F.pandas_udf(fold_series, T.StringType()).asNondeterministic()
+
+
+fold_udf = _make_fold_udf()
 
 
 def folded_values(df: DataFrame, column: str) -> DataFrame:

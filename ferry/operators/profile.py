@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferry.functions.text import folded_values, utc_date
+from ferry.functions.text import fold_udf, folded_values, utc_date
 
 
 def country_counts(records: DataFrame) -> DataFrame:
@@ -119,19 +119,15 @@ def daily_landing_summary(records: DataFrame, files: DataFrame) -> DataFrame:
 def country_value_audit(records: DataFrame, countries: DataFrame) -> DataFrame:
     """Stored country texts that are not a canonical name, with counts and a suggested match.
 
-    Counting happens first, so the joins and the Python folding step see one
-    row per distinct text rather than one per record.
+    Counting happens first, so the anti-join, the Python folding step and
+    the join to the folded canonical names all see one row per distinct
+    text rather than one per record.
     """
     canonical = countries.select(F.col("country_name"))
     counts = country_row_totals(records)
     odd = counts.join(canonical, counts["country"] == canonical["country_name"], "left_anti")
+    folded_odd = odd.select("country", "n_rows", fold_udf(F.col("country")).alias("folded"))
     folded_names = folded_values(canonical, "country_name").groupBy("folded").agg(
         F.min("value").alias("normalized_match")
     )
-    folded_odd = folded_values(odd, "country")
-    suggestions = folded_odd.join(folded_names, "folded").select(
-        F.col("value").alias("__country"), "normalized_match"
-    )
-    return odd.join(suggestions, odd["country"] == suggestions["__country"], "left").select(
-        "country", "n_rows", "normalized_match"
-    )
+    return folded_odd.join(folded_names, "folded", "left").select("country", "n_rows", "normalized_match")

@@ -71,6 +71,15 @@ def country_extract_normalized(spark: SparkSession, tables_dir: str, country: st
     return select.filter_country_folded(records, country).select("id", "first_name", "last_name", "country")
 
 
+COUNTRY_EXTRACT_NORMALIZED_SQL = """
+SELECT id, first_name, last_name, country FROM person_records
+WHERE lower(nfc_normalize(trim(country, chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(32)||chr(133)||
+      chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||
+      chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288))))
+      = 'indonesia'
+"""
+
+
 def region_extract(spark: SparkSession, tables_dir: str, region_name: str = "Asia") -> DataFrame:
     """Records of every country of a region, with the country's two-letter code."""
     records, countries = read_tables(spark, tables_dir, "person_records", "countries")
