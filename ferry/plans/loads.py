@@ -124,23 +124,101 @@ def load_landing_folder(spark: SparkSession, root: str, table: str, reader_schem
 
 # --- one load per file --------------------------------------------------------
 
+def _landing_root(files: Sequence[LandedFile]) -> str:
+    roots = {f.location.rstrip("/").rsplit("/file_id=", 1)[0] for f in files}
+    if len(roots) != 1:
+        raise ValueError("landed files of one load must share one landing folder")
+    return roots.pop()
+
+
+def _read_group(spark: SparkSession, group: Sequence[LandedFile], reader_schema: str | None) -> DataFrame:
+    df = read_avro(spark, [f.location for f in group], reader_schema, base_path=_landing_root(group))
+    return df.withColumn("file_id", F.col("file_id").cast("bigint"))
+
+
+def _rows_per_file(spark: SparkSession, table: str, file_ids: DataFrame) -> dict[int, int]:
+    if not table_exists(spark, table):
+        return {}
+    counts = spark.table(table).join(file_ids, "file_id", "left_semi").groupBy("file_id").count()
+    return {r["file_id"]: r["count"] for r in counts.toLocalIterator()}
+
+
+def load_files(
+    spark: SparkSession,
+    files: Sequence[LandedFile],
+    table: str,
+    reader_schema: str | None = None,
+    quarantine_table: str | None = None,
+) -> DataFrame:
+    """Load landed files as few Spark jobs as their health allows; report each file.
+
+    The whole batch is appended in one parallel job.  If that job fails, the
+    batch is split in two and each half is tried again, down to single
+    files: a good file always lands with a successful group, and a damaged
+    file fails alone and leaves the table unchanged, since a failed job
+    commits nothing.  With d damaged files among n this takes about
+    2·d·log2(n) jobs instead of n.  Failures go to ``quarantine_table`` with
+    their error.
+
+    Returns ``file_id, status, rows_loaded`` per file in the given order,
+    rows counted per file in the table before and after.
+    """
+    files = list(files)
+    if not files:
+        return spark.createDataFrame([], "file_id bigint, status string, rows_loaded bigint")
+    ids = spark.createDataFrame([(f.file_id,) for f in files], "file_id bigint")
+    before = _rows_per_file(spark, table, ids)
+    failed: dict[int, str] = {}
+
+    def attempt(group: list[LandedFile]) -> None:
+        try:
+            load_table(_read_group(spark, group, reader_schema), table)
+        except Exception as err:
+            if len(group) == 1:
+                log.warning("file %s failed to load: %s", group[0].file_id, err)
+                failed[group[0].file_id] = str(err).splitlines()[0][:1000]
+                return
+            middle = len(group) // 2
+            attempt(group[:middle])
+            attempt(group[middle:])
+
+    attempt(files)
+    after = _rows_per_file(spark, table, ids)
+    if failed and quarantine_table is not None:
+        rows = [(f.file_id, f.location, failed[f.file_id]) for f in files if f.file_id in failed]
+        load_table(spark.createDataFrame(rows, "file_id bigint, location string, error string"), quarantine_table)
+    out = [
+        (f.file_id, "failed", 0)
+        if f.file_id in failed
+        else (f.file_id, "loaded", after.get(f.file_id, 0) - before.get(f.file_id, 0))
+        for f in files
+    ]
+    return spark.createDataFrame(out, "file_id bigint, status string, rows_loaded bigint")
+
+
 def load_each_file(
     spark: SparkSession,
     files: Iterable[LandedFile],
     table: str,
     reader_schema: str | None = None,
 ) -> DataFrame:
-    """Load each file as its own append, in the given order.
+    """Load files in landing order, each counted as its own load.
 
-    Returns ``file_id, rows_loaded, rows_in_table``: the rows each load wrote
-    and the table's row count right after it.
+    Returns ``file_id, rows_loaded, rows_in_table``: the rows each file's
+    load wrote and the table's row count right after it, the running total
+    in the given order.  Files are committed with ``load_files``.
     """
+    files = list(files)
     rows_in_table = spark.table(table).count() if table_exists(spark, table) else 0
+    report = load_files(spark, files, table, reader_schema)
+    failed = [r["file_id"] for r in report.where(F.col("status") != "loaded").collect()]
+    if failed:
+        raise RuntimeError(f"landed files failed to load: {failed}")
+    loaded = {r["file_id"]: r["rows_loaded"] for r in report.collect()}
     out = []
     for f in files:
-        n = load_table(read_landed_file(spark, f.location, f.file_id, reader_schema), table)
-        rows_in_table += n
-        out.append((f.file_id, n, rows_in_table))
+        rows_in_table += loaded[f.file_id]
+        out.append((f.file_id, loaded[f.file_id], rows_in_table))
     return spark.createDataFrame(out, "file_id bigint, rows_loaded bigint, rows_in_table bigint")
 
 
@@ -151,25 +229,8 @@ def load_files_isolated(
     quarantine_table: str,
     reader_schema: str | None = None,
 ) -> DataFrame:
-    """Load each file atomically; a damaged file fails alone and is quarantined.
-
-    A file that cannot be read whole fails inside its own job before anything
-    is committed, so the table keeps nothing of it.  Returns
-    ``file_id, status, rows_loaded``; failures go to ``quarantine_table``
-    with their error.
-    """
-    out, failed = [], []
-    for f in files:
-        try:
-            n = load_table(read_landed_file(spark, f.location, f.file_id, reader_schema), table)
-            out.append((f.file_id, "loaded", n))
-        except Exception as err:
-            log.warning("file %s failed to load: %s", f.file_id, err)
-            out.append((f.file_id, "failed", 0))
-            failed.append((f.file_id, f.location, str(err).splitlines()[0][:1000]))
-    if failed:
-        load_table(spark.createDataFrame(failed, "file_id bigint, location string, error string"), quarantine_table)
-    return spark.createDataFrame(out, "file_id bigint, status string, rows_loaded bigint")
+    """Load a batch where some files may be damaged; see ``load_files``."""
+    return load_files(spark, list(files), table, reader_schema, quarantine_table)
 
 
 def first_delivery_per_path(files: DataFrame) -> DataFrame:
@@ -192,7 +253,8 @@ def load_paths_once(
     Only the first delivery of each path is loaded.  The appended rows carry
     their ``file_id``, so the table itself records which files it holds: a
     rerun skips those files, and a file's rows and its mark are committed by
-    the same write.  The ledger table lists what each run loaded.
+    the same write.  The ledger table lists the files each run loaded.
+    Returns ``file_id, status, rows_loaded`` for the files this run loaded.
     """
     planned = first_delivery_per_path(files)
     if table_exists(spark, table):
@@ -200,28 +262,42 @@ def load_paths_once(
         if table_exists(spark, ledger_table):
             done = done.unionByName(spark.table(ledger_table).select("file_id")).distinct()
         planned = planned.join(done, "file_id", "left_anti")
-    loaded = []
-    for f in landed_in_order(planned):
-        n = load_table(read_landed_file(spark, f.location, f.file_id, reader_schema), table)
-        load_table(
-            spark.createDataFrame([(f.file_id, f.path, n)], "file_id bigint, path string, rows_loaded bigint"),
-            ledger_table,
-        )
-        loaded.append((f.file_id, n))
-    return spark.createDataFrame(loaded, "file_id bigint, rows_loaded bigint")
+    todo = landed_in_order(planned)
+    report = load_files(spark, todo, table, reader_schema)
+    paths = {f.file_id: f.path for f in todo}
+    ledger = [
+        (r["file_id"], paths[r["file_id"]], r["rows_loaded"])
+        for r in report.where(F.col("status") == "loaded").collect()
+    ]
+    if ledger:
+        load_table(spark.createDataFrame(ledger, "file_id bigint, path string, rows_loaded bigint"), ledger_table)
+    return report
 
 
 def append_widening(spark: SparkSession, files: Iterable[LandedFile], table: str) -> DataFrame:
-    """Append each file with its own schema; new fields widen the table.
+    """Append files in order with their own schemas; new fields widen the table.
 
-    Rows already in the table read a new column as null, and a file lacking
-    a column writes null there.  A narrowing type change is rejected and the
-    table stays unchanged.  Returns ``file_id, rows_loaded``.
+    Consecutive files of one writer version share their schema and are
+    appended in one job.  Rows already in the table read a new column as
+    null, and a file lacking a column writes null there.  A narrowing type
+    change is rejected and the table stays unchanged.  Returns
+    ``file_id, rows_loaded``.
     """
-    out = []
+    files = list(files)
+    if not files:
+        return spark.createDataFrame([], "file_id bigint, rows_loaded bigint")
+    ids = spark.createDataFrame([(f.file_id,) for f in files], "file_id bigint")
+    before = _rows_per_file(spark, table, ids)
+    runs: list[list[LandedFile]] = []
     for f in files:
-        df = read_landed_file(spark, f.location, f.file_id)
-        out.append((f.file_id, load_table(df, table, allow_new_columns=True)))
+        if runs and f.schema_version is not None and runs[-1][-1].schema_version == f.schema_version:
+            runs[-1].append(f)
+        else:
+            runs.append([f])
+    for run in runs:
+        load_table(_read_group(spark, run, None), table, allow_new_columns=True)
+    after = _rows_per_file(spark, table, ids)
+    out = [(f.file_id, after.get(f.file_id, 0) - before.get(f.file_id, 0)) for f in files]
     return spark.createDataFrame(out, "file_id bigint, rows_loaded bigint")
 
 

@@ -33,7 +33,7 @@ def read_avro(
     file lacks take their default, so files of older writer versions line up.
     A malformed or cut file fails the read; nothing is skipped.
     """
-    reader = spark.read.format(AVRO_FORMAT)
+    reader = spark.read.format(AVRO_FORMAT).option("ignoreCorruptFiles", "false")
     if reader_schema is not None:
         reader = reader.option("avroSchema", reader_schema)
     if base_path is not None:
