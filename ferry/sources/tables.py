@@ -63,12 +63,10 @@ def load_table(
     """
     spark = df.sparkSession
     if not table_exists(spark, table):
+        # Create the table empty first: a failed first load then leaves an
+        # empty table, not a folder that blocks the next attempt.
         _ensure_database(spark, table)
-
-        def create(d: DataFrame) -> None:
-            d.write.format(format).partitionBy(*partition_by).saveAsTable(table)
-
-        return _write_counted(df, create)
+        df.limit(0).write.format(format).partitionBy(*partition_by).saveAsTable(table)
     table_schema = spark.table(table).schema
     new_fields = check_append(df.schema, table_schema, allow_new_columns=allow_new_columns)
     if new_fields:
