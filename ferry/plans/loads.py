@@ -201,19 +201,18 @@ def load_each_file(
     files: Iterable[LandedFile],
     table: str,
     reader_schema: str | None = None,
+    quarantine_table: str | None = None,
 ) -> DataFrame:
     """Load files in landing order, each counted as its own load.
 
     Returns ``file_id, rows_loaded, rows_in_table``: the rows each file's
     load wrote and the table's row count right after it, the running total
-    in the given order.  Files are committed with ``load_files``.
+    in the given order.  Files are committed with ``load_files``; a damaged
+    file writes nothing (0 rows) and is listed in ``quarantine_table``.
     """
     files = list(files)
     rows_in_table = spark.table(table).count() if table_exists(spark, table) else 0
-    report = load_files(spark, files, table, reader_schema)
-    failed = [r["file_id"] for r in report.where(F.col("status") != "loaded").collect()]
-    if failed:
-        raise RuntimeError(f"landed files failed to load: {failed}")
+    report = load_files(spark, files, table, reader_schema, quarantine_table)
     loaded = {r["file_id"]: r["rows_loaded"] for r in report.collect()}
     out = []
     for f in files:

@@ -9,9 +9,11 @@ the same results in portable SQL over those tables, for checking the jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ferry.operators import approx, profile, quality, versions
-from ferry.sources.tables import read_tables
+from ferry.sources.tables import load_table, materialize, read_tables
+from ferry.workspace import work_database
 
 # Trimming set for folding country text in SQL: the Unicode White_Space characters.
 _SQL_WHITE_SPACE = (
@@ -92,10 +94,25 @@ FROM files_side LEFT JOIN ids USING (landed_date)
 """
 
 
+def reconcile_manifests(
+    records: DataFrame, files: DataFrame, table: str, quarantine_table: str
+) -> DataFrame:
+    """Write the per-file reconciliation as a table and list disagreeing files in a quarantine.
+
+    Files whose records fall short of or exceed their manifest go to
+    ``quarantine_table``; files that match or have no manifest do not.
+    """
+    materialize(profile.manifest_reconciliation(records, files), table)
+    reconciled = records.sparkSession.table(table)
+    materialize(reconciled.where(F.col("status").isin("short", "extra")), quarantine_table)
+    return reconciled
+
+
 def load_manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records present per landed file against the producer's manifest count."""
     records, files = read_tables(spark, tables_dir, "person_records", "load_files")
-    return profile.manifest_reconciliation(records, files)
+    database = work_database(spark)
+    return reconcile_manifests(records, files, f"{database}.manifest_check", f"{database}.manifest_quarantine")
 
 
 LOAD_MANIFEST_RECONCILIATION_SQL = """
@@ -230,13 +247,25 @@ FROM s WHERE updated_at < newest_seen
 """
 
 
+def quarantine_records(records: DataFrame, table: str, quarantine_table: str) -> DataFrame:
+    """Load records with a usable person id; write the others, once each, with a reason.
+
+    Returns the quarantine table: ``file_id, record_pos, id, reason``.
+    """
+    loadable, quarantined = quality.split_quarantine(records)
+    load_table(loadable, table)
+    materialize(
+        quarantined.dropDuplicates(["file_id", "record_pos"]).select("file_id", "record_pos", "id", "reason"),
+        quarantine_table,
+    )
+    return records.sparkSession.table(quarantine_table)
+
+
 def record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records without a usable person id, once per (file, position), with the reason."""
     (records,) = read_tables(spark, tables_dir, "person_records")
-    _, quarantined = quality.split_quarantine(records)
-    return quarantined.dropDuplicates(["file_id", "record_pos"]).select(
-        "file_id", "record_pos", "id", "reason"
-    )
+    database = work_database(spark)
+    return quarantine_records(records, f"{database}.person", f"{database}.person_quarantine")
 
 
 RECORD_QUARANTINE_SQL = """
