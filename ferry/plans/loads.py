@@ -21,14 +21,13 @@ from pyspark.sql import types as T
 from ferry.functions.schema import EXTRACT_COLUMNS, PERSON_COLUMNS
 from ferry.functions.text import render_records
 from ferry.operators import select
-from ferry.operators.versions import latest_versions
 from ferry.plans.extract import staged_extract
 from ferry.sources.avro import AVRO_FORMAT, read_avro
+from ferry.sources.current import CurrentState
 from ferry.sources.export import write_text_records
 from ferry.sources.landing import file_fields, read_landed, read_landed_file
 from ferry.sources.tables import (
     load_table,
-    materialize,
     swap_location,
     table_exists,
     table_location,
@@ -313,47 +312,30 @@ def merge_newest(
     landed_at: DataFrame,
     reader_schema: str | None = None,
     columns: Sequence[str] = PERSON_COLUMNS,
+    *,
+    compact_every: int = 64,
 ) -> int:
-    """Merge files one at a time into a table keyed by ``id`` that keeps each person's newest version.
-
-    Each merge writes the new state to a fresh folder and then points the
-    table at it in one catalog update, so a merge commits whole or not at
-    all.  The table records the files it has merged (``merged_through``, the
-    position in landing order), so a rerun skips merged files and a restart
-    resumes at the first unmerged one.  Returns the number of files merged.
+    """Merge files one at a time, in order, into ``table``: each person's newest version.
+
+    ``table`` is a view over a compacted base and a change log
+    (``CurrentState``): merging a file is one atomic append of its records,
+    tagged with the file's position in the given order, so a merge costs the
+    size of the file, not of the table.  An incoming record replaces the
+    stored row of its id only if it is newer in version order.  A rerun
+    skips merged files and a restart resumes at the first unmerged one.
+    Every ``compact_every`` merges, and at the end, the log is folded into
+    the base.  Returns the number of files merged.
     """
-    files = list(files)
-    log_table = f"{table}_merge_log"
-    done_upto = -1
-    if table_exists(spark, log_table):
-        done_upto = spark.table(log_table).agg(F.max("position")).first()[0]
-        done_upto = -1 if done_upto is None else done_upto
+    state = CurrentState(spark, table, columns)
     merged = 0
     for position, f in enumerate(files):
-        if position <= done_upto:
-            continue
-        incoming = (
-            read_landed_file(spark, f.location, f.file_id, reader_schema)
-            .join(landed_at, "file_id", "left")
-        )
-        if table_exists(spark, table):
-            current = spark.table(table).join(landed_at, "file_id", "left")
-            candidates = current.select(*columns, "landed_at").unionByName(
-                incoming.select(*columns, "landed_at")
-            )
-        else:
-            candidates = incoming.select(*columns, "landed_at")
-        state = latest_versions(candidates, columns)
-        if table_exists(spark, table):
-            folder = f"{_versions_folder(spark, table)}/v{position:08d}-{unique_name('m')}"
-            state.write.mode("errorifexists").parquet(folder)
-            swap_location(spark, table, folder)
-        else:
-            materialize(state, table)
-        load_table(
-            spark.createDataFrame([(position, f.file_id)], "position bigint, file_id bigint"), log_table
-        )
-        merged += 1
+        incoming = read_landed_file(spark, f.location, f.file_id, reader_schema).join(landed_at, "file_id", "left")
+        if state.merge(incoming, position):
+            merged += 1
+            if merged % compact_every == 0:
+                state.compact()
+    if merged:
+        state.compact()
     return merged
 
 
