@@ -23,6 +23,7 @@ from ferry.functions.schema import (
 )
 from ferry.functions.text import folder_key, folder_key_literal, from_folder_key, render_records
 from ferry.operators import select, versions
+from ferry.operators.layout import spread_by_value
 from ferry.plans.extract import (
     count_part_files,
     export_by_folder_key,
@@ -362,12 +363,8 @@ def avro_archive_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole table archived as snappy Avro, one folder per country, read back."""
     records = _records(spark, tables_dir)
     output = run_folder(spark, "archive")
-    write_avro(
-        records.withColumn("country", folder_key(F.col("country"))),
-        output,
-        compression="snappy",
-        partition_by=["country"],
-    )
+    keyed = spread_by_value(records.withColumn("country", folder_key(F.col("country"))), "country")
+    write_avro(keyed, output, compression="snappy", partition_by=["country"])
     back = spark.read.format("org.apache.spark.sql.avro.AvroFileFormat").schema(PERSON_SCHEMA).load(output)
     return back.withColumn("country", from_folder_key(F.col("country"))).select(*PERSON_COLUMNS)
 
@@ -388,7 +385,8 @@ def partitioned_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The person table loaded partitioned by country; records per partition."""
     records = _records(spark, tables_dir)
     table = f"{work_database(spark)}.person_by_country"
-    load_table(records.withColumn("country", folder_key(F.col("country"))), table, partition_by=["country"])
+    keyed = spread_by_value(records.withColumn("country", folder_key(F.col("country"))), "country")
+    load_table(keyed, table, partition_by=["country"])
     return (
         spark.table(table)
         .groupBy("country")

@@ -11,6 +11,7 @@ table; row data never passes through the Spark driver.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -135,10 +136,21 @@ def _read_group(spark: SparkSession, group: Sequence[LandedFile], reader_schema:
     return df.withColumn("file_id", F.col("file_id").cast("bigint"))
 
 
-def _rows_per_file(spark: SparkSession, table: str, file_ids: DataFrame) -> dict[int, int]:
-    if not table_exists(spark, table):
+def _rows_per_file(spark: SparkSession, table: str, file_ids: Sequence[int]) -> dict[int, int]:
+    """Rows per landed file in ``table``, for the given files only.
+
+    The id list is a filter the Parquet scan receives, so the row-group
+    statistics skip every data file that holds none of these landed files:
+    counting the files of a load reads what that load wrote, not the table.
+    """
+    if not table_exists(spark, table) or not file_ids:
         return {}
-    counts = spark.table(table).join(file_ids, "file_id", "left_semi").groupBy("file_id").count()
+    counts = (
+        spark.table(table)
+        .where(F.col("file_id").isin(list(file_ids)))
+        .groupBy("file_id")
+        .count()
+    )
     return {r["file_id"]: r["count"] for r in counts.toLocalIterator()}
 
 
@@ -165,7 +177,7 @@ def load_files(
     files = list(files)
     if not files:
         return spark.createDataFrame([], "file_id bigint, status string, rows_loaded bigint")
-    ids = spark.createDataFrame([(f.file_id,) for f in files], "file_id bigint")
+    ids = [f.file_id for f in files]
     before = _rows_per_file(spark, table, ids)
     failed: dict[int, str] = {}
 
@@ -248,19 +260,25 @@ def load_paths_once(
 ) -> DataFrame:
     """Load each landing path once, safe to stop at any point and rerun.
 
-    Only the first delivery of each path is loaded.  The appended rows carry
-    their ``file_id``, so the table itself records which files it holds: a
-    rerun skips those files, and a file's rows and its mark are committed by
-    the same write.  The ledger table lists the files each run loaded.
+    Only the first delivery of each path is loaded.  The ledger table lists
+    loaded files; the appended rows also carry their ``file_id``, so a file's
+    rows and their mark are committed by the same write, and a stop between
+    a load and its ledger entry is repaired on the next run.
     Returns ``file_id, status, rows_loaded`` for the files this run loaded.
     """
     planned = first_delivery_per_path(files)
-    if table_exists(spark, table):
-        done = spark.table(table).select("file_id").distinct()
-        if table_exists(spark, ledger_table):
-            done = done.unionByName(spark.table(ledger_table).select("file_id")).distinct()
-        planned = planned.join(done, "file_id", "left_anti")
+    if table_exists(spark, ledger_table):
+        planned = planned.join(spark.table(ledger_table).select("file_id"), "file_id", "left_anti")
     todo = landed_in_order(planned)
+    # A stop between a load and its ledger entry leaves rows the ledger does
+    # not list yet: look for this run's files in the table itself.
+    present = _rows_per_file(spark, table, [f.file_id for f in todo])
+    if present:
+        recovered = [(f.file_id, f.path, present[f.file_id]) for f in todo if f.file_id in present]
+        load_table(
+            spark.createDataFrame(recovered, "file_id bigint, path string, rows_loaded bigint"), ledger_table
+        )
+        todo = [f for f in todo if f.file_id not in present]
     report = load_files(spark, todo, table, reader_schema)
     paths = {f.file_id: f.path for f in todo}
     ledger = [
@@ -284,7 +302,7 @@ def append_widening(spark: SparkSession, files: Iterable[LandedFile], table: str
     files = list(files)
     if not files:
         return spark.createDataFrame([], "file_id bigint, rows_loaded bigint")
-    ids = spark.createDataFrame([(f.file_id,) for f in files], "file_id bigint")
+    ids = [f.file_id for f in files]
     before = _rows_per_file(spark, table, ids)
     runs: list[list[LandedFile]] = []
     for f in files:
@@ -367,18 +385,23 @@ def compact_table(spark: SparkSession, table: str, target_file_bytes: int = 128
 def landed_schemas(spark: SparkSession, files: Iterable[LandedFile]) -> DataFrame:
     """Column names and types taken from the landed files, per writer schema version.
 
-    Files are grouped by the version the landing log names, the schema of
-    each group is read from the files' headers, and a field counts when any
-    file of the version has it.  Lineage fields are left out.
+    Files are grouped by the version the landing log names, each file's
+    schema is read from its header (several at a time), and a field counts
+    when any file of the version has it.  Lineage fields are left out.
     """
     by_version: dict[int, list[str]] = {}
     for f in files:
         by_version.setdefault(f.schema_version, []).append(f.location)
+
+    def header(location: str) -> T.StructType:
+        return spark.read.format(AVRO_FORMAT).load(location).schema
+
     rows = []
     for version, locations in sorted(by_version.items()):
         seen: dict[str, tuple[int, T.StructField]] = {}
-        for location in locations:
-            schema = spark.read.format(AVRO_FORMAT).load(location).schema
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            schemas = list(pool.map(header, locations))
+        for schema in schemas:
             for pos, field in enumerate(file_fields(schema)):
                 seen.setdefault(field.name, (pos, field))
         for name, (pos, field) in seen.items():

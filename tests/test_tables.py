@@ -44,3 +44,21 @@ def test_manifest_quarantine_lists_disagreeing_files(spark):
     listed = {r.file_id for r in spark.table(f"{database}.quarantine").collect()}
     assert listed == {r.file_id for r in out.where(F.col("status").isin("short", "extra")).collect()}
     assert listed
+
+
+def test_hot_value_is_spread_over_files(spark):
+    from ferry.operators.layout import spread_by_value
+
+    # Made-up rows: one value holds most rows, one is null, one is rare.
+    rows = [(i, "hot") for i in range(900)] + [(i, None) for i in range(50)] + [(1, "rare")]
+    df = spark.createDataFrame(rows, "i int, v string")
+    spread = spread_by_value(df, "v", rows_per_file=100)
+    # Small test data would be merged into one task by adaptive execution.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = spread.groupBy(F.spark_partition_id().alias("p"), "v").count()
+        hot_tasks = per_task.where("v = 'hot'").count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert hot_tasks >= 5
+    assert spread.exceptAll(df).count() == 0 and df.exceptAll(spread).count() == 0
