@@ -327,11 +327,12 @@ def table_dump_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the whole person table and write it as headerless CSV parts in parallel."""
     table = spark.table(person_table(spark, tables_dir))
     output = run_folder(spark, "dump")
-    n_rows = _counted_csv(table, output)
+    n_rows = dump_csv(table, output)
     return spark.createDataFrame([(n_rows,)], "n_rows bigint")
 
 
-def _counted_csv(df: DataFrame, output: str) -> int:
+def dump_csv(df: DataFrame, output: str) -> int:
+    """Write ``df`` as headerless CSV parts in parallel (nested values as JSON); return its rows."""
     observation = Observation(unique_name("dump"))
     csv_safe(df).observe(observation, F.count(F.lit(1)).alias("n")).write.mode("overwrite").csv(output)
     return int(observation.get["n"])
