@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,14 +47,33 @@ class LandedFile:
     schema_version: int | None = None
 
 
-def landed_in_order(files: DataFrame) -> list[LandedFile]:
-    """The landing log as a list in landing order (ties by file id).
+def landed_files(files: DataFrame) -> Iterator[LandedFile]:
+    """The landing log in landing order (ties by file id), streamed to the driver.
 
-    The log has one row per landed file, not per record.
+    The log has one row per landed file, not per record, and rows arrive
+    one partition at a time, so a long log is never held whole.
     """
     cols = [c for c in ("file_id", "location", "landed_at", "path", "schema_version") if c in files.columns]
     ordered = files.select(*cols).orderBy("landed_at", "file_id")
-    return [LandedFile(**r.asDict()) for r in ordered.toLocalIterator()]
+    for r in ordered.toLocalIterator():
+        yield LandedFile(**r.asDict())
+
+
+def landed_in_order(files: DataFrame) -> list[LandedFile]:
+    """The landing log as a list in landing order (for logs of one batch)."""
+    return list(landed_files(files))
+
+
+def chunks(items: Iterable[LandedFile], size: int) -> Iterator[list[LandedFile]]:
+    """Consecutive lists of at most ``size`` items."""
+    chunk: list[LandedFile] = []
+    for item in items:
+        chunk.append(item)
+        if len(chunk) == size:
+            yield chunk
+            chunk = []
+    if chunk:
+        yield chunk
 
 
 # --- whole-run ingest -------------------------------------------------------
@@ -156,10 +175,12 @@ def _rows_per_file(spark: SparkSession, table: str, file_ids: Sequence[int]) ->
 
 def load_files(
     spark: SparkSession,
-    files: Sequence[LandedFile],
+    files: Iterable[LandedFile],
     table: str,
     reader_schema: str | None = None,
     quarantine_table: str | None = None,
+    *,
+    batch_files: int = 10_000,
 ) -> DataFrame:
     """Load landed files as few Spark jobs as their health allows; report each file.
 
@@ -171,12 +192,24 @@ def load_files(
     2·d·log2(n) jobs instead of n.  Failures go to ``quarantine_table`` with
     their error.
 
-    Returns ``file_id, status, rows_loaded`` per file in the given order,
-    rows counted per file in the table before and after.
+    Files are taken ``batch_files`` at a time, so the driver holds one
+    batch of the landing log.  Returns ``file_id, status, rows_loaded`` per
+    file in the given order, rows counted per file in the table before and
+    after its batch.
     """
-    files = list(files)
-    if not files:
-        return spark.createDataFrame([], "file_id bigint, status string, rows_loaded bigint")
+    out: list[tuple] = []
+    for batch in chunks(files, batch_files):
+        out += _load_batch(spark, batch, table, reader_schema, quarantine_table)
+    return spark.createDataFrame(out, "file_id bigint, status string, rows_loaded bigint")
+
+
+def _load_batch(
+    spark: SparkSession,
+    files: list[LandedFile],
+    table: str,
+    reader_schema: str | None,
+    quarantine_table: str | None,
+) -> list[tuple]:
     ids = [f.file_id for f in files]
     before = _rows_per_file(spark, table, ids)
     failed: dict[int, str] = {}
@@ -198,13 +231,12 @@ def load_files(
     if failed and quarantine_table is not None:
         rows = [(f.file_id, f.location, failed[f.file_id]) for f in files if f.file_id in failed]
         load_table(spark.createDataFrame(rows, "file_id bigint, location string, error string"), quarantine_table)
-    out = [
+    return [
         (f.file_id, "failed", 0)
         if f.file_id in failed
         else (f.file_id, "loaded", after.get(f.file_id, 0) - before.get(f.file_id, 0))
         for f in files
     ]
-    return spark.createDataFrame(out, "file_id bigint, status string, rows_loaded bigint")
 
 
 def load_each_file(
@@ -213,6 +245,8 @@ def load_each_file(
     table: str,
     reader_schema: str | None = None,
     quarantine_table: str | None = None,
+    *,
+    batch_files: int = 10_000,
 ) -> DataFrame:
     """Load files in landing order, each counted as its own load.
 
@@ -221,14 +255,12 @@ def load_each_file(
     in the given order.  Files are committed with ``load_files``; a damaged
     file writes nothing (0 rows) and is listed in ``quarantine_table``.
     """
-    files = list(files)
     rows_in_table = spark.table(table).count() if table_exists(spark, table) else 0
-    report = load_files(spark, files, table, reader_schema, quarantine_table)
-    loaded = {r["file_id"]: r["rows_loaded"] for r in report.collect()}
     out = []
-    for f in files:
-        rows_in_table += loaded[f.file_id]
-        out.append((f.file_id, loaded[f.file_id], rows_in_table))
+    for batch in chunks(files, batch_files):
+        for file_id, _, rows in _load_batch(spark, batch, table, reader_schema, quarantine_table):
+            rows_in_table += rows
+            out.append((file_id, rows, rows_in_table))
     return spark.createDataFrame(out, "file_id bigint, rows_loaded bigint, rows_in_table bigint")
 
 
