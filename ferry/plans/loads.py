@@ -1,18 +1,19 @@
 """Load jobs: landed Avro files into the person table.
 
-Loads run per landed file where the file is the unit of success: each file
-is one Spark job that reads the file in parallel (Avro splits at block
-boundaries), checks its schema against the table and appends, reporting the
-rows that load wrote.  Whole-folder loads read every file in one job.
-Files are processed in landing order from the landing log, a small control
-table; row data never passes through the Spark driver.
+The landed file is the unit of success: every file is counted, and fails or
+loads, on its own.  Files are committed in groups, each group one parallel
+Spark job (Avro splits at block boundaries) that checks the schema against
+the table and appends; a failing group is split until the damaged files
+stand alone.  Whole-folder loads read every file in one job.  Files come in
+landing order from the landing log, a control table with one row per file;
+row data never passes through the Spark driver.
 """
 
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
