@@ -62,7 +62,7 @@ def schema_gaps(files: DataFrame, fields: DataFrame) -> DataFrame:
 
     The current schema is the greatest version in ``fields``.  The gap of each
     version is worked out on the schema definitions alone (one row per field
-    and version, a fixed reference table) and then joined to the files by
+    and version, a small fixed table) and then joined to the files by
     version, so the files are never paired with fields they do not miss.
     """
     whole = Window.partitionBy()
