@@ -182,6 +182,7 @@ def load_files(
     quarantine_table: str | None = None,
     *,
     batch_files: int = 10_000,
+    report_table: str | None = None,
 ) -> DataFrame:
     """Load landed files as few Spark jobs as their health allows; report each file.
 
@@ -196,12 +197,21 @@ def load_files(
     Files are taken ``batch_files`` at a time, so the driver holds one
     batch of the landing log.  Returns ``file_id, status, rows_loaded`` per
     file in the given order, rows counted per file in the table before and
-    after its batch.
+    after its batch.  With ``report_table`` each batch's report is appended
+    there and the table is returned, so a long log's report is not kept on
+    the driver either.
     """
+    schema = "file_id bigint, status string, rows_loaded bigint"
     out: list[tuple] = []
     for batch in chunks(files, batch_files):
-        out += _load_batch(spark, batch, table, reader_schema, quarantine_table)
-    return spark.createDataFrame(out, "file_id bigint, status string, rows_loaded bigint")
+        rows = _load_batch(spark, batch, table, reader_schema, quarantine_table)
+        if report_table is None:
+            out += rows
+        else:
+            load_table(spark.createDataFrame(rows, schema), report_table)
+    if report_table is not None and table_exists(spark, report_table):
+        return spark.table(report_table)
+    return spark.createDataFrame(out, schema)
 
 
 def _load_batch(
