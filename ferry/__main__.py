@@ -6,6 +6,7 @@
 The session comes from ``SparkSession.builder.getOrCreate()``, so the
 cluster settings of the environment (``spark-defaults.conf``,
 ``PYSPARK_SUBMIT_ARGS``) apply.
+
 Files given together must share one writer schema; repeat ``--group`` to
 load several groups of differing schemas in one run.
 """

@@ -32,7 +32,7 @@ from ferry.plans.extract import (
     staged_extract,
 )
 from ferry.plans.requests import run_extract_requests
-from ferry.sources.avro import read_avro, write_avro
+from ferry.sources.avro import AVRO_FORMAT, read_avro, write_avro
 from ferry.sources.export import count_csv_records, read_csv, write_csv, write_text_records
 from ferry.sources.tables import (
     drop_table,
@@ -366,7 +366,7 @@ def avro_archive_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     output = run_folder(spark, "archive")
     keyed = spread_by_value(records.withColumn("country", folder_key(F.col("country"))), "country")
     write_avro(keyed, output, compression="snappy", partition_by=["country"])
-    back = spark.read.format("org.apache.spark.sql.avro.AvroFileFormat").schema(PERSON_SCHEMA).load(output)
+    back = spark.read.format(AVRO_FORMAT).schema(PERSON_SCHEMA).load(output)
     return back.withColumn("country", from_folder_key(F.col("country"))).select(*PERSON_COLUMNS)
 
 
