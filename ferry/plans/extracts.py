@@ -301,13 +301,19 @@ SELECT count(*) AS rows_loaded, 2 * count(*) AS rows_in_table FROM person_record
 
 
 def current_person_country_extract(spark: SparkSession, tables_dir: str, country: str = COUNTRY) -> DataFrame:
-    """Persons whose current record is in the country, one row each, exported as one CSV file."""
+    """Persons whose current record is in the country, one row each, exported as one CSV file.
+
+    The result is stored once in a table; the single CSV file is gathered
+    from that table, and the table is what the job returns, so the snapshot
+    is computed once.
+    """
     records, files = read_tables(spark, tables_dir, "person_records", "load_files")
     current = versions.latest_snapshot(records, files)
     matches = select.select_where(current, ("id", "first_name", "last_name", "updated_at"), {"country": country})
-    database = work_database(spark)
-    staged_extract(spark, matches, run_folder(spark, "extract"), database)
-    return matches
+    result = f"{work_database(spark)}.{unique_name('current_matches')}"
+    materialize(matches, result)
+    write_csv(spark.table(result), run_folder(spark, "extract"), single_file=True, staged=True)
+    return spark.table(result)
 
 
 CURRENT_PERSON_COUNTRY_EXTRACT_SQL = """
