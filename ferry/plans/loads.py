@@ -26,10 +26,11 @@ from ferry.operators import select
 from ferry.plans.extract import staged_extract
 from ferry.sources.avro import AVRO_FORMAT, read_avro
 from ferry.sources.current import CurrentState
-from ferry.sources.export import write_text_records
+from ferry.sources.export import write_csv, write_text_records
 from ferry.sources.landing import file_fields, read_landed, read_landed_file
 from ferry.sources.tables import (
     load_table,
+    materialize,
     swap_location,
     table_exists,
     table_location,
@@ -471,9 +472,12 @@ def external_extract(
     caller's ``options`` (location or table name, credentials); the filter
     and the three columns are handed to the connector, which pushes them to
     the store where it can.  Credentials stay in the options: they are never
-    logged or written.  The matches are staged and written as one CSV file.
+    logged or written.  The matches are read from the store once, kept in a
+    table of ``staging_database``, and written from there as one CSV file.
     """
     source = spark.read.format(format).options(**options).load()
     matches = select.select_where(source, EXTRACT_COLUMNS, {"country": country})
-    staged = staged_extract(spark, matches, output, staging_database)
-    return IngestResult(0, staged.staged_rows, matches)
+    result = f"{staging_database}.{unique_name('external_matches')}"
+    rows = materialize(matches, result)
+    write_csv(spark.table(result), output, single_file=True, staged=True)
+    return IngestResult(0, rows, spark.table(result))
