@@ -33,3 +33,17 @@ def test_folding_runs_on_distinct_values_only(spark):
     assert plan.count("ArrowEvalPython") == 1
     before_fold = plan.split("ArrowEvalPython")[1]
     assert "HashAggregate" in before_fold.split("FileScan")[0]
+
+
+def test_connector_read_receives_filter_and_columns(spark):
+    from ferry.operators import select
+    from ferry.workspace import run_folder
+
+    store = run_folder(spark, "store")
+    spark.read.parquet(f"{tables_dir('odd')}/person_records.parquet").write.parquet(store)
+    # Made-up credentials for the test; the local file store ignores them.
+    source = spark.read.format("parquet").options(path=store, **{"fs.example.credentials": "made-up"}).load()
+    plan = plan_of(select.select_where(source, ["id", "first_name", "last_name"], {"country": "Indonesia"}))
+    assert "EqualTo(country,Indonesia)" in plan
+    assert "ReadSchema: struct<id:bigint,first_name:string,last_name:string,country:string>" in plan
+    assert "made-up" not in plan
