@@ -10,10 +10,11 @@ key is cut into ordered pieces first:
 3. each row gets the piece its ordering value falls in; equal values always
    share a piece, and pieces of one key follow each other in order;
 4. the window runs per (key, piece), and the value that crosses a piece
-   boundary is carried from a small table with one row per piece.
+   boundary is carried from a table with one row per piece of a hot key.
 
-Only hot keys are cut; the table of hot keys has at most
-``rows / max_rows`` entries, a bound that makes broadcasting it safe.
+Only hot keys are cut.  The table of hot keys has at most ``rows /
+max_rows`` entries and the pieces of all hot keys number at most
+``2 * rows / max_rows``: bounds that make broadcasting both safe.
 """
 
 from __future__ import annotations
@@ -25,22 +26,38 @@ DEFAULT_MAX_ROWS = 2_000_000
 DEFAULT_PIECES = 256
 
 PIECE = "__piece"
+HOT = "__hot"
 
 
 def with_pieces(
     df: DataFrame, key: str, order: str, *, max_rows: int = DEFAULT_MAX_ROWS, pieces: int = DEFAULT_PIECES
 ) -> DataFrame:
-    """``df`` with a ``__piece`` column: 0 for ordinary keys, the ordered piece for hot keys."""
+    """``df`` with ``__piece`` (0 for ordinary keys) and ``__hot`` (whether the key was cut).
+
+    A hot key with n rows gets ``min(pieces, ceil(n / max_rows))`` pieces, so
+    the pieces of all hot keys together number at most ``2 * rows / max_rows``.
+    """
     grid = [i / pieces for i in range(1, pieces)]
     hot_keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > F.lit(max_rows))
+    n_pieces = F.least(F.lit(pieces), F.ceil(F.col("__n") / F.lit(max_rows)).cast("int"))
+    step = F.lit(float(pieces)) / n_pieces
     hot = (
         df.join(F.broadcast(hot_keys.select(key)), key, "left_semi")
         .groupBy(key)
-        .agg(F.array_distinct(F.percentile_approx(order, grid, 10 * pieces)).alias("__cuts"))
+        .agg(F.count(F.lit(1)).alias("__n"), F.percentile_approx(order, grid, 10 * pieces).alias("__grid"))
+        .select(
+            key,
+            F.array_distinct(
+                F.transform(
+                    F.sequence(F.lit(1), n_pieces - 1),
+                    lambda i: F.element_at(F.col("__grid"), F.floor(i * step).cast("int")),
+                )
+            ).alias("__cuts"),
+        )
     )
     joined = df.join(F.broadcast(hot), key, "left")
     piece = F.coalesce(F.size(F.filter("__cuts", lambda cut: cut <= F.col(order))), F.lit(0))
-    return joined.withColumn(PIECE, piece).drop("__cuts")
+    return joined.withColumn(PIECE, piece).withColumn(HOT, F.col("__cuts").isNotNull()).drop("__cuts")
 
 
 def _piece_window(key: str, order: str) -> Window:
@@ -56,11 +73,11 @@ def next_value(
     """
     cut = with_pieces(df, key, order, max_rows=max_rows, pieces=pieces)
     local = cut.withColumn(out, F.lead(order).over(_piece_window(key, order)))
-    firsts = cut.groupBy(key, PIECE).agg(F.min(order).alias("__first"))
+    firsts = cut.where(F.col(HOT)).groupBy(key, PIECE).agg(F.min(order).alias("__first"))
     carry = firsts.select(
         key, PIECE, F.lead("__first").over(Window.partitionBy(key).orderBy(PIECE)).alias("__carry")
     )
-    return local.join(carry, [key, PIECE], "left").select(
+    return local.join(F.broadcast(carry), [key, PIECE], "left").select(
         *df.columns, F.coalesce(F.col(out), F.col("__carry")).alias(out)
     )
 
@@ -87,7 +104,7 @@ def max_before(
         Window.partitionBy(key, PIECE).orderBy("__num").rangeBetween(Window.unboundedPreceding, -1)
     )
     local = cut.withColumn("__local", F.max(value).over(earlier))
-    piece_max = cut.groupBy(key, PIECE).agg(F.max(value).alias("__piece_max"))
+    piece_max = cut.where(F.col(HOT)).groupBy(key, PIECE).agg(F.max(value).alias("__piece_max"))
     carry = piece_max.select(
         key,
         PIECE,
@@ -95,6 +112,6 @@ def max_before(
         .over(Window.partitionBy(key).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1))
         .alias("__carry"),
     )
-    return local.join(carry, [key, PIECE], "left").select(
+    return local.join(F.broadcast(carry), [key, PIECE], "left").select(
         *df.columns, F.greatest(F.col("__local"), F.col("__carry")).alias(out)
     )

@@ -55,3 +55,12 @@ def test_version_jobs_same_with_tiny_pieces(spark, dataset):
     files = spark.read.parquet(f"{tables_dir(dataset)}/load_files.parquet")
     assert rows_of(version_history(records, files, max_rows=3)) == rows_of(version_history(records, files))
     assert rows_of(late_versions(records, files, max_rows=1)) == rows_of(late_versions(records, files))
+
+
+def test_pieces_follow_the_size_of_a_hot_key(skewed):
+    n = skewed.where("k = 0").count()
+    cut = windows.with_pieces(skewed, "k", "t", max_rows=1000, pieces=16)
+    assert cut.where("k = 0").select("__piece").distinct().count() == -(-n // 1000)
+    got = windows.next_value(skewed, "k", "t", "nxt", max_rows=1000, pieces=16)
+    want = skewed.withColumn("nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t")))
+    assert rows_of(got) == rows_of(want)
