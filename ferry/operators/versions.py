@@ -93,14 +93,15 @@ def late_versions(records: DataFrame, files: DataFrame, *, max_rows: int = DEFAU
 
     The newest version seen before each file is a running maximum over files
     in landing order.  It is computed on one row per (id, file) rather than
-    per record, in ordered pieces for persons with very many files, then
-    joined back to the records of that file.
+    per record, in ordered pieces for persons with very many files; only the
+    (id, file) pairs whose oldest record is older than it are joined back to
+    their records.
     """
     landed = with_landed_at(
         records.where(F.col("id").isNotNull() & F.col("updated_at").isNotNull()), files
     )
     per_file = landed.groupBy("id", "file_id", "landed_at").agg(
-        F.max("updated_at").alias("__file_newest")
+        F.max("updated_at").alias("__file_newest"), F.min("updated_at").alias("__file_oldest")
     )
     seen = (
         max_before(
@@ -112,8 +113,8 @@ def late_versions(records: DataFrame, files: DataFrame, *, max_rows: int = DEFAU
             order_number=F.unix_micros(F.col("landed_at")),
             max_rows=max_rows,
         )
+        .where(F.col("newest_seen") > F.col("__file_oldest"))
         .select("id", "file_id", "newest_seen")
-        .where(F.col("newest_seen").isNotNull())
     )
     return (
         landed.join(seen, ["id", "file_id"])
