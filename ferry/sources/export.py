@@ -64,20 +64,16 @@ def check_no_overlap(df: DataFrame, path: str) -> None:
 
 
 def _marker_hits(df: DataFrame, marker: str) -> Column | None:
-    """A condition true on rows where a text value (nested ones included) equals the marker."""
-    conds = []
-
-    def visit(c: Column, dt: T.DataType) -> None:
-        if isinstance(dt, T.StringType):
-            conds.append(F.coalesce(c == F.lit(marker), F.lit(False)))
-        elif isinstance(dt, T.StructType):
-            for f in dt.fields:
-                visit(c.getField(f.name), f.dataType)
-        elif isinstance(dt, T.ArrayType) and isinstance(dt.elementType, T.StringType):
-            conds.append(F.coalesce(F.array_contains(c, F.lit(marker)), F.lit(False)))
-
-    for f in df.schema.fields:
-        visit(F.col(f.name), f.dataType)
+    """A condition true on rows where a text column equals the NULL marker.
+
+    Only top-level text columns matter: nested values are written as JSON
+    text, which starts with a bracket and so never equals the marker.
+    """
+    conds = [
+        F.coalesce(F.col(f.name) == F.lit(marker), F.lit(False))
+        for f in df.schema.fields
+        if isinstance(f.dataType, T.StringType)
+    ]
     if not conds:
         return None
     out = conds[0]

@@ -195,3 +195,12 @@ def test_parameterized_query_binds_names_and_values(spark, edge):
 
 def test_unique_names_differ():
     assert unique_name("stage") != unique_name("stage")
+
+
+def test_marker_inside_nested_values_round_trips(spark):
+    schema = T.StructType([T.StructField("tags", T.ArrayType(T.StringType())), T.StructField("s", T.StringType())])
+    df = spark.createDataFrame([(["\\N", "x"], "a"), (None, None)], schema)
+    out = run_folder(spark, "lossless")
+    write_csv(df, out, lossless=True)
+    back = read_csv(spark, out, schema, lossless=True)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
