@@ -48,8 +48,12 @@ EXTRACT_COLUMNS = ("id", "first_name", "last_name")
 
 
 def apply_schema(df: DataFrame, schema: T.StructType = ALL_STRING_RESULT) -> DataFrame:
-    """The columns of ``schema``, in its order, converted to its types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """The columns of ``schema``, in its order, converted to its types.
+
+    Columns are matched by name; a conversion that is not allowed (text to a
+    number, say) fails rather than producing nulls.
+    """
+    return df.select(*schema.fieldNames()).to(schema)
 
 
 def _strip_nullability(dt: T.DataType) -> T.DataType:
