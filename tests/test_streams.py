@@ -101,3 +101,44 @@ def test_stream_extract_and_counts(spark, landing):
 
 def test_person_schema_has_lineage_last():
     assert [f.name for f in PERSON_SCHEMA.fields][-2:] == ["file_id", "record_pos"]
+
+
+def _stop_after_first_batch(query, timeout=120):
+    import time
+
+    start = time.time()
+    while time.time() - start < timeout:
+        if any(p["numInputRows"] > 0 for p in query.recentProgress):
+            break
+        time.sleep(0.2)
+    query.stop()
+
+
+def test_ingest_stopped_midway_and_restarted(spark, landing):
+    root, _ = landing
+    table = f"{work_database(spark)}.person"
+    checkpoint = run_folder(spark, "ck")
+    first = streams.ingest_stream(
+        streams.landing_stream(spark, root, READER, files_per_batch=1), table, checkpoint,
+        trigger={"processingTime": "2 seconds"},
+    )
+    _stop_after_first_batch(first)
+    streams.ingest_stream(streams.landing_stream(spark, root, READER, files_per_batch=1), table, checkpoint).awaitTermination()
+    got = sorted((r.file_id, r.record_pos) for r in spark.table(table).collect())
+    assert got == sorted((f, pos) for f, _, rows in LANDED for pos in range(len(rows)))
+
+
+def test_daily_changes_stopped_midway_and_restarted(spark, landing):
+    root, log = landing
+    table = f"{work_database(spark)}.daily"
+    checkpoint = run_folder(spark, "ck")
+    first = streams.daily_changes_stream(
+        streams.landing_stream(spark, root, READER, files_per_batch=1), log, table, checkpoint,
+        trigger={"processingTime": "2 seconds"},
+    )
+    _stop_after_first_batch(first)
+    streams.daily_changes_stream(
+        streams.landing_stream(spark, root, READER, files_per_batch=1), log, table, checkpoint
+    ).awaitTermination()
+    got = {r.day_start: (r.n_changes, r.n_ids) for r in streams.finish_daily_changes(spark, table).collect()}
+    assert got == EXPECTED_DAYS
