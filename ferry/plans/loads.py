@@ -238,7 +238,16 @@ def _load_batch(
             attempt(group[:middle])
             attempt(group[middle:])
 
-    attempt(files)
+    if reader_schema is None:
+        # Without a reader schema one file's schema is used for the whole
+        # read, so files of different writer versions are read apart.
+        by_version: dict[object, list[LandedFile]] = {}
+        for f in files:
+            by_version.setdefault(f.schema_version, []).append(f)
+        for group in by_version.values():
+            attempt(group)
+    else:
+        attempt(files)
     after = _rows_per_file(spark, table, ids)
     if failed and quarantine_table is not None:
         rows = [(f.file_id, f.location, failed[f.file_id]) for f in files if f.file_id in failed]
