@@ -96,3 +96,27 @@ def test_a_text_file_named_avro_fails_alone(spark):
     assert report == {1: ("loaded", 1), 2: ("failed", 0), 3: ("loaded", 1)}
     assert sorted(r.id for r in spark.table(f"{database}.t").collect()) == [1, 3]
     assert isinstance(spark.table(f"{database}.t").schema["file_id"].dataType, T.LongType)
+
+
+def test_reader_schema_from_the_schema_registry(spark):
+    from ferry.functions.schema import PERSON_SCHEMA
+    from ferry.sources.landing import reader_schema, writer_schemas
+    from tests.conftest import tables_dir
+
+    fields = spark.read.parquet(f"{tables_dir('sf0.001')}/schema_fields.parquet")
+    schemas = writer_schemas(fields)
+    assert schemas[1][0] == ["id", "first_name", "last_name", "country", "updated_at"]
+    newest = json.loads(reader_schema(fields))
+    assert [f["name"] for f in newest["fields"]][-1] == "record_pos"
+    # A file of the oldest writer version, read with the newest reader schema.
+    root = run_folder(spark, "v1")
+    old = spark.createDataFrame(
+        [(1, "a", "b", "Peru", dt.datetime(2026, 1, 5), 0)],
+        "id bigint, first_name string, last_name string, country string, updated_at timestamp, record_pos bigint",
+    )
+    write_avro(old, f"{root}/file_id=7", avro_schema_json=schemas[1][1])
+    back = read_avro(spark, root, reader_schema(fields), base_path=root)
+    types = {f.name: f.dataType for f in back.schema.fields}
+    assert all(types[f.name] == f.dataType for f in PERSON_SCHEMA.fields if f.name != "file_id")
+    row = back.first()
+    assert row.country == "Peru" and row.balance is None and row.tags is None and row.file_id == 7
