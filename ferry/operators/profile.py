@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,11 +26,13 @@ def country_row_totals(records: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, empties (empty text or empty list) and distinct values.
 
-    One aggregation pass computes every figure; the result is unpivoted to
-    one row per column, in the table's column order.
+    Each column is profiled by its own aggregation, which reads only that
+    column and holds a single distinct count, so Spark needs no expansion of
+    the rows for several distinct counts; the per-column results are unioned
+    in the table's column order.
     """
-    aggs: list[Column] = [F.count(F.lit(1)).alias("n_rows")]
-    for i, f in enumerate(df.schema.fields):
+    parts: list[DataFrame] = []
+    for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
             empty = F.sum(F.when(c == F.lit(""), 1).otherwise(0))
@@ -36,25 +40,15 @@ def column_profile(df: DataFrame) -> DataFrame:
             empty = F.sum(F.when(F.size(c) == 0, 1).otherwise(0))
         else:
             empty = F.lit(0)
-        aggs += [
-            F.sum(F.when(c.isNull(), 1).otherwise(0)).alias(f"n_null_{i}"),
-            F.coalesce(empty, F.lit(0)).cast("bigint").alias(f"n_empty_{i}"),
-            F.countDistinct(c).alias(f"n_distinct_{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col("n_rows").alias("n_rows"),
-                F.coalesce(F.col(f"n_null_{i}"), F.lit(0)).cast("bigint").alias("n_null"),
-                F.col(f"n_empty_{i}").alias("n_empty"),
-                F.col(f"n_distinct_{i}").cast("bigint").alias("n_distinct"),
-            )
-            for i, f in enumerate(df.schema.fields)
-        ]
-    )
-    return wide.select(F.inline(rows))
+        parts.append(
+            df.agg(
+                F.count(F.lit(1)).alias("n_rows"),
+                F.coalesce(F.sum(F.when(c.isNull(), 1).otherwise(0)), F.lit(0)).cast("bigint").alias("n_null"),
+                F.coalesce(empty, F.lit(0)).cast("bigint").alias("n_empty"),
+                F.countDistinct(c).cast("bigint").alias("n_distinct"),
+            ).select(F.lit(f.name).alias("column_name"), "n_rows", "n_null", "n_empty", "n_distinct")
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def records_per_file(records: DataFrame) -> DataFrame:
