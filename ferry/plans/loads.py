@@ -389,7 +389,8 @@ def merge_newest(
     """Merge files one at a time, in order, into ``table``: each person's newest version.
 
     ``table`` is a view over a compacted base and a change log
-    (``CurrentState``): merging a file is one atomic append of its records,
+    (``CurrentState``): merging a file is one atomic append of its records
+    (with the file's landing time, from the file list or else ``landed_at``),
     tagged with the file's position in the given order, so a merge costs the
     size of the file, not of the table.  An incoming record replaces the
     stored row of its id only if it is newer in version order.  A rerun
@@ -400,7 +401,11 @@ def merge_newest(
     state = CurrentState(spark, table, columns)
     merged = 0
     for position, f in enumerate(files):
-        incoming = read_landed_file(spark, f.location, f.file_id, reader_schema).join(landed_at, "file_id", "left")
+        incoming = read_landed_file(spark, f.location, f.file_id, reader_schema)
+        if f.landed_at is not None:
+            incoming = incoming.withColumn("landed_at", F.lit(f.landed_at).cast("timestamp"))
+        else:
+            incoming = incoming.join(landed_at, "file_id", "left")
         if state.merge(incoming, position):
             merged += 1
             if merged % compact_every == 0:
