@@ -142,3 +142,4 @@ def test_daily_changes_stopped_midway_and_restarted(spark, landing):
     ).awaitTermination()
     got = {r.day_start: (r.n_changes, r.n_ids) for r in streams.finish_daily_changes(spark, table).collect()}
     assert got == EXPECTED_DAYS
+
