@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from ferry.functions.schema import EXTRACT_COLUMNS, PERSON_COLUMNS
 from ferry.functions.text import render_records
 from ferry.operators import select
-from ferry.plans.extract import staged_extract
 from ferry.sources.avro import AVRO_FORMAT, read_avro
 from ferry.sources.current import CurrentState
 from ferry.sources.export import write_csv, write_text_records
@@ -31,6 +30,7 @@ from ferry.sources.landing import file_fields, read_landed, read_landed_file
 from ferry.sources.tables import (
     load_table,
     materialize,
+    staging_table,
     swap_location,
     table_exists,
     table_location,
@@ -106,10 +106,11 @@ def ingest(
     group brings new fields, so no column of any file is lost.
 
     1. append every group, creating database and table when missing;
-    2. run the parameterized country query on the table and write each match
-       as labelled text records to ``records_output``;
-    3. stage the matches, count them, write one CSV file with header to
-       ``output`` (overwriting it) and drop the stage, also on failure.
+    2. run the parameterized country query on the table and stage the
+       matches in a run-unique table, counting them;
+    3. from the stage, write each match as labelled text records to
+       ``records_output`` and one CSV file with header to ``output``
+       (overwriting it); drop the stage, also on failure.
 
     Errors reach the caller; a failed extract keeps the load.
     """
@@ -119,11 +120,17 @@ def ingest(
         rows_loaded += load_table(landed, table, allow_new_columns=True)
     log.info("loaded %d records into %s", rows_loaded, table)
     matches = select.country_query(spark, table, country)
-    if records_output is not None:
-        write_text_records(render_records(matches, EXTRACT_COLUMNS), records_output)
     database = staging_database or table.rsplit(".", 1)[0]
-    staged = staged_extract(spark, matches, output, database)
-    return IngestResult(rows_loaded, staged.staged_rows, matches)
+    # The table is scanned once for the matches: the labelled records and the
+    # CSV file are both written from the staging table.
+    with staging_table(spark, database) as stage:
+        staged_rows = materialize(matches, stage)
+        log.info("staged %d matches", staged_rows)
+        staged = spark.table(stage)
+        if records_output is not None:
+            write_text_records(render_records(staged, EXTRACT_COLUMNS), records_output)
+        write_csv(staged, output, single_file=True, staged=True)
+    return IngestResult(rows_loaded, staged_rows, matches)
 
 
 def inputs_by_version(files: Iterable[LandedFile]) -> list[list[str]]:
