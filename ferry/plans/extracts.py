@@ -166,10 +166,12 @@ def sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_record_listing(spark: SparkSession, tables_dir: str, country: str = COUNTRY) -> DataFrame:
     """Labelled text records of one country's matches, also written as a text file."""
-    matches = select.country_query(spark, person_table(spark, tables_dir), country)
-    records = render_records(matches, EXTRACT_COLUMNS)
-    write_text_records(records, run_folder(spark, "records"))
-    return records
+    database = work_database(spark)
+    matches = select.country_query(spark, person_table(spark, tables_dir, database), country)
+    result = f"{database}.{unique_name('records')}"
+    materialize(render_records(matches, EXTRACT_COLUMNS), result)
+    write_text_records(spark.table(result), run_folder(spark, "records"))
+    return spark.table(result)
 
 
 COUNTRY_RECORD_LISTING_SQL = """
