@@ -427,8 +427,9 @@ def compact_table(spark: SparkSession, table: str, target_file_bytes: int = 128
 
     The rows are rewritten to a new folder sized by the table's bytes on
     disk, then the table is pointed at that folder in one catalog update:
-    readers see the old files or the new ones, never a mix.  Returns the
-    number of files written.
+    readers see the old files or the new ones, never a mix.  The old files
+    stay where they are, for readers still using them; removing them later
+    is left to the table's owner.  Returns the number of files written.
     """
     spark.sql(f"ANALYZE TABLE {quote_name(table)} COMPUTE STATISTICS NOSCAN")
     stats = (
