@@ -239,7 +239,7 @@ def _load_batch(
         except Exception as err:
             if len(group) == 1:
                 log.warning("file %s failed to load: %s", group[0].file_id, err)
-                failed[group[0].file_id] = str(err).splitlines()[0][:1000]
+                failed[group[0].file_id] = str(err).splitlines()[0]
                 return
             middle = len(group) // 2
             attempt(group[:middle])
