@@ -204,3 +204,16 @@ def test_marker_inside_nested_values_round_trips(spark):
     write_csv(df, out, lossless=True)
     back = read_csv(spark, out, schema, lossless=True)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_failed_first_load_leaves_an_empty_table(spark):
+    table = f"{work_database(spark)}.people"
+    # The load fails while its rows are computed.
+    failing = spark.createDataFrame([(1, "a")], "id bigint, name string").withColumn(
+        "name", F.when(F.assert_true(F.col("id") < 0).isNull(), F.col("name"))
+    )
+    with pytest.raises(Exception):
+        load_table(failing, table)
+    assert table_exists(spark, table) and spark.table(table).count() == 0
+    assert load_table(spark.createDataFrame([(2, "b")], "id bigint, name string"), table) == 1
+    assert [tuple(r) for r in spark.table(table).collect()] == [(2, "b")]
