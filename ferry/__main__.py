@@ -9,17 +9,34 @@ cluster settings of the environment (``spark-defaults.conf``,
 
 Files given together must share one writer schema; repeat ``--group`` to
 load several groups of differing schemas in one run.
+
+Any report or extract job runs over a folder of tables with ``run``:
+
+    python -m ferry run country_row_counts --tables /data/tables --output /reports/counts
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import sys
 
 from pyspark.sql import SparkSession
 
-from ferry.plans import loads
+from ferry.plans import extracts, loads, reports
+
+
+def _jobs() -> dict:
+    """Report and extract jobs of the form ``job(spark, tables_dir)``, by name."""
+    out = {}
+    for module in (reports, extracts):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            if list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]:
+                out[name] = fn
+    return out
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -33,8 +50,23 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--records-output", help="folder for labelled text records of the matches")
     run.add_argument("--country", default="Indonesia")
     run.add_argument("--base-path", help="landing root, to take file ids from file_id=N folders")
+    job = sub.add_parser("run", help="run a report or extract job over a folder of tables")
+    job.add_argument("job", choices=sorted(_jobs()))
+    job.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
+    job.add_argument("--output", required=True, help="folder for the job's result (overwritten)")
+    job.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     args = parser.parse_args(argv)
 
+    if args.command == "run":
+        spark = SparkSession.builder.appName(f"ferry-{args.job}").getOrCreate()
+        result = _jobs()[args.job](spark, args.tables)
+        writer = result.write.mode("overwrite").format(args.format)
+        if args.format == "csv":
+            writer = writer.option("header", "true")
+        writer.save(args.output)
+        print(json.dumps({"job": args.job, "output": args.output}))
+        return 0
+
     groups = ([args.paths] if args.paths else []) + [g.split(",") for g in args.group]
     if not groups:
         parser.error("no input paths")

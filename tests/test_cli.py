@@ -19,3 +19,14 @@ def test_cli_ingest(spark, capsys):
     assert len(glob.glob(f"{out}/part-*.csv")) == 1
     records = "".join(open(p).read() for p in glob.glob(f"{text}/part-*"))
     assert "id:1\nfirst_name:Ayu\nlast_name:Lestari\n\n" in records
+
+
+def test_cli_runs_a_report_job(spark, capsys):
+    from tests.conftest import tables_dir
+
+    out = run_folder(spark, "report")
+    assert main(["run", "country_row_counts", "--tables", tables_dir("sf0.001"), "--output", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["country", "n_rows", "n_ids"]
+    total = spark.read.parquet(f"{tables_dir('sf0.001')}/person_records.parquet").count()
+    assert written.agg({"n_rows": "sum"}).first()[0] == total
