@@ -127,9 +127,16 @@ def ingest(
         staged_rows = materialize(matches, stage)
         log.info("staged %d matches", staged_rows)
         staged = spark.table(stage)
-        if records_output is not None:
-            write_text_records(render_records(staged, EXTRACT_COLUMNS), records_output)
-        write_csv(staged, output, single_file=True, staged=True)
+        # The single CSV writer and the labelled records read the stage
+        # independently, so the two jobs run side by side.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            writes = [pool.submit(write_csv, staged, output, single_file=True, staged=True)]
+            if records_output is not None:
+                writes.append(
+                    pool.submit(write_text_records, render_records(staged, EXTRACT_COLUMNS), records_output)
+                )
+            for done in writes:
+                done.result()
     return IngestResult(rows_loaded, staged_rows, matches)
 
 
