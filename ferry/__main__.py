@@ -22,7 +22,7 @@ import inspect
 import json
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ferry.plans import extracts, loads, reports
 
@@ -34,7 +34,9 @@ def _jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]:
+            signature = inspect.signature(fn)
+            returns = signature.return_annotation
+            if list(signature.parameters)[:2] == ["spark", "tables_dir"] and returns in ("DataFrame", DataFrame):
                 out[name] = fn
     return out
 
