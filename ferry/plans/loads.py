@@ -399,31 +399,55 @@ def merge_newest(
     columns: Sequence[str] = PERSON_COLUMNS,
     *,
     compact_every: int = 64,
+    files_per_commit: int = 1,
 ) -> int:
-    """Merge files one at a time, in order, into ``table``: each person's newest version.
+    """Merge files in order into ``table``: each person's newest version.
 
     ``table`` is a view over a compacted base and a change log
-    (``CurrentState``): merging a file is one atomic append of its records
-    (with the file's landing time, from the file list or else ``landed_at``),
-    tagged with the file's position in the given order, so a merge costs the
-    size of the file, not of the table.  An incoming record replaces the
-    stored row of its id only if it is newer in version order.  A rerun
-    skips merged files and a restart resumes at the first unmerged one.
-    Every ``compact_every`` merges, and at the end, the log is folded into
-    the base.  Returns the number of files merged.
+    (``CurrentState``): merging is one atomic append of the files' records
+    (with each file's landing time, from the file list or else
+    ``landed_at``), so a merge costs the size of its files, not of the
+    table.  An incoming record replaces the stored row of its id only if it
+    is newer in version order.  By default every file is its own commit;
+    ``files_per_commit`` groups consecutive files into one commit for
+    throughput.  A commit is tagged with the position of its last file in
+    the given order, so a rerun skips merged files and a restart resumes at
+    the first unmerged one.  Every ``compact_every`` commits, and at the end,
+    the log is folded into the base.  Returns the number of files merged.
     """
     state = CurrentState(spark, table, columns)
-    merged = 0
-    for position, f in enumerate(files):
-        incoming = read_landed_file(spark, f.location, f.file_id, reader_schema)
-        if f.landed_at is not None:
-            incoming = incoming.withColumn("landed_at", F.lit(f.landed_at).cast("timestamp"))
-        else:
-            incoming = incoming.join(landed_at, "file_id", "left")
-        if state.merge(incoming, position):
-            merged += 1
-            if merged % compact_every == 0:
+    done = state.last_position()
+    merged = commits = 0
+    pending: list[tuple[int, LandedFile]] = []
+
+    def commit(group: list[tuple[int, LandedFile]]) -> None:
+        nonlocal merged, commits
+        parts = []
+        for _, f in group:
+            part = read_landed_file(spark, f.location, f.file_id, reader_schema)
+            if f.landed_at is not None:
+                part = part.withColumn("landed_at", F.lit(f.landed_at).cast("timestamp"))
+            else:
+                part = part.join(landed_at, "file_id", "left")
+            parts.append(part.select(*state.stored))
+        incoming = parts[0]
+        for part in parts[1:]:
+            incoming = incoming.unionByName(part)
+        if state.merge(incoming, group[-1][0]):
+            merged += len(group)
+            commits += 1
+            if commits % compact_every == 0:
                 state.compact()
+
+    for position, f in enumerate(files):
+        if position <= done:
+            continue
+        pending.append((position, f))
+        if len(pending) == files_per_commit:
+            commit(pending)
+            pending = []
+    if pending:
+        commit(pending)
     if merged:
         state.compact()
     return merged
