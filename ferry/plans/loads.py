@@ -287,8 +287,10 @@ def load_each_file(
 
     Returns ``file_id, rows_loaded, rows_in_table``: the rows each file's
     load wrote and the table's row count right after it, the running total
-    in the given order.  Files are committed with ``load_files``; a damaged
-    file writes nothing (0 rows) and is listed in ``quarantine_table``.
+    in the given order.  Files are committed with ``load_files``, in groups
+    of up to ``batch_files`` (``batch_files=1`` commits every file on its
+    own); a damaged file writes nothing (0 rows) and is listed in
+    ``quarantine_table``.
     """
     rows_in_table = spark.table(table).count() if table_exists(spark, table) else 0
     out = []
