@@ -31,7 +31,7 @@ from ferry.plans.extract import (
     small_side,
     staged_extract,
 )
-from ferry.plans.requests import run_extract_requests
+from ferry.plans.requests import audit_request_outputs, run_extract_requests
 from ferry.sources.avro import AVRO_FORMAT, read_avro, write_avro
 from ferry.sources.export import count_csv_records, read_csv, write_csv, write_text_records
 from ferry.sources.tables import (
@@ -417,6 +417,14 @@ def extract_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_extract_requests(spark, records, requests, run_folder(spark, "requests"), work_database(spark))
 
 
+def extract_request_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the queued extract requests, then parse each written output back and compare counts."""
+    records, requests = read_tables(spark, tables_dir, "person_records", "extract_requests")
+    root = run_folder(spark, "requests")
+    report = run_extract_requests(spark, records, requests, root, work_database(spark))
+    return audit_request_outputs(spark, report, requests, root)
+
+
 EXTRACT_REQUEST_BATCH_SQL = """
 WITH r AS (
   SELECT request_id, country,
