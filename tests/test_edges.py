@@ -217,3 +217,24 @@ def test_failed_first_load_leaves_an_empty_table(spark):
     assert table_exists(spark, table) and spark.table(table).count() == 0
     assert load_table(spark.createDataFrame([(2, "b")], "id bigint, name string"), table) == 1
     assert [tuple(r) for r in spark.table(table).collect()] == [(2, "b")]
+
+
+def test_country_audit_suggests_canonical_names(spark):
+    from ferry.operators.profile import country_value_audit
+
+    countries = spark.createDataFrame(
+        [("Indonesia", "ID", "Asia", 1), ("Côte d'Ivoire", "CI", "Africa", 2)],
+        "country_name string, iso2 string, region_name string, population bigint",
+    )
+    # Made-up stored spellings: exact, case, padding with a no-break space, decomposed accent, unknown, empty, null.
+    stored = ["Indonesia", "INDONESIA", "\xa0Indonesia ", "Côte d'Ivoire", "UK", "", None, "Indonesia"]
+    records = spark.createDataFrame([(i, c) for i, c in enumerate(stored)], "id bigint, country string")
+    got = {r.country: (r.n_rows, r.normalized_match) for r in country_value_audit(records, countries).collect()}
+    assert got == {
+        "INDONESIA": (1, "Indonesia"),
+        "\xa0Indonesia ": (1, "Indonesia"),
+        "Côte d'Ivoire": (1, "Côte d'Ivoire"),
+        "UK": (1, None),
+        "": (1, None),
+        None: (1, None),
+    }
