@@ -1,0 +1,18 @@
+"""Tables that a job writes once and reads more than once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ferry.workspace import run_folder
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the folder the cluster shares and read it back.
+
+    Later steps then start from files that survive lost executors, and what
+    made the rows (Python work, random ids) is not computed a second time.
+    """
+    folder = run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
