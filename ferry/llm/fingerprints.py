@@ -81,10 +81,10 @@ def close_pairs(distinct: DataFrame, max_bits: int) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2
 ) -> DataFrame:
-    """``key``, ``text_hash``, ``fingerprint`` and ``component_id`` of every document.
+    """``key``, ``text_hash``, ``fingerprint`` and its component for every document.
 
     ``component_id`` is the smallest key reachable over fingerprints at most
-    ``max_bits`` apart.  Null and empty texts share the fingerprint 0.  A null
+    ``max_bits`` apart, ``component`` the smallest such fingerprint.  Null and empty texts share the fingerprint 0.  A null
     key never names a component unless all keys of it are null.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
@@ -96,36 +96,27 @@ def near_duplicates(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     names = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = labelled.join(names, "component").select("fingerprint", "component_id")
+    named = labelled.join(names, "component").select("fingerprint", "component", "component_id")
     return rows.join(named, "fingerprint").select(
-        F.col("key").alias(key), "text_hash", "fingerprint", "component_id"
+        F.col("key").alias(key), "text_hash", "fingerprint", "component", "component_id"
     )
 
 
 def keep_one_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without near-duplicates: of each component the one with the smallest doc_id.
 
-    Of rows that share that doc_id one stays.  Columns stay as they are.
+    Of equal rows one stays, of rows that share only that doc_id the one with
+    the smaller text digest.  Columns stay as they are.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns]
     found = near_duplicates(docs, shingle=shingle, max_bits=max_bits)
     row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
-    counted = found.groupBy("component_id", "fingerprint", "doc_id", "text_hash").agg(
-        F.count("*").alias("rows")
-    )
-    # Components without any key are told apart by their fingerprint.
-    group = ["component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("unnamed")]
-    first = counted.groupBy(*group).agg(F.min(row).alias("first"))
-    same_group = F.col("c.component_id").eqNullSafe(F.col("f.component_id")) & F.when(
-        F.col("c.component_id").isNull(), F.col("c.fingerprint")
-    ).eqNullSafe(F.col("f.unnamed"))
-    judged = counted.alias("c").join(first.alias("f"), same_group).select(
-        F.col("c.doc_id").alias("_key"),
-        F.col("c.text_hash").alias("_hash"),
-        (
-            F.col("c.doc_id").eqNullSafe(F.col("f.first.doc_id"))
-            & (F.col("c.text_hash") == F.col("f.first.text_hash"))
-        ).alias("stays"),
+    counted = found.groupBy("component", row.alias("row")).agg(F.count("*").alias("rows"))
+    first = counted.groupBy("component").agg(F.min("row").alias("first"))
+    judged = counted.join(first, "component").select(
+        F.col("row.doc_id").alias("_key"),
+        F.col("row.text_hash").alias("_hash"),
+        F.col("row").eqNullSafe(F.col("first")).alias("stays"),
         "rows",
     )
     judged = stored(judged.where("NOT stays OR rows > 1"), "judged")

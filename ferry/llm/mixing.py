@@ -182,11 +182,13 @@ def take_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int =
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("copies"), asc=False).alias("_copies"))
         .where(F.col("_copies")[0] > 0)
+        .withColumnRenamed("key", "_key")
     )
     nth = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
     return (
         keyed.withColumn("_nth", nth)
-        .join(taken, F.col("_row") == F.col("key"))
-        .withColumn("_again", F.explode(F.array_repeat(F.lit(1), F.get("_copies", F.col("_nth") - 1).cast("int"))))
+        .join(taken, F.col("_row") == F.col("_key"))
+        .withColumn("_copies", F.get("_copies", F.col("_nth") - 1).cast("int"))
+        .withColumn("_again", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
         .select(*columns)
     )

@@ -236,5 +236,6 @@ def redact(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     learned = learned.withColumnRenamed("learned", "_learned")
     same = docs[key].eqNullSafe(F.col("_key")) & (F.xxhash64(docs[text]) == F.col("_hash"))
     masked = docs.join(learned, same, "left").withColumn(text, _mask(docs[text], F.col("_learned")))
-    changed = {"n_chars": F.length(text).cast("long")}
-    return masked.select(*(changed.get(c, F.col(f"`{c}`")).alias(c) for c in columns))
+    if "n_chars" in columns:
+        masked = masked.withColumn("n_chars", F.coalesce(F.length(text).cast("long"), "n_chars"))
+    return masked.select(*(F.col(f"`{c}`") for c in columns))
