@@ -11,9 +11,11 @@ import base64
 import json
 import os
 import re
+import sys
 import zlib
+from array import array
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import TaskContext
@@ -25,9 +27,9 @@ from ferry.llm.storage import stored
 
 # The split pattern of the tokenizer's vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A space between two words always begins a token, so texts may be cut there.
-CUT = re.compile(r"(?<=\S)(?= \S)")
-CACHED_CHUNKS = 200_000
+# A space at either end of a text or beside other white space.
+ODD_SPACE = re.compile(r" (?:\s|\Z|(?<!\S ))")
+CACHED_CHUNKS = 300_000
 ID_BYTES = 4
 
 PIECE = [
@@ -49,8 +51,30 @@ PLACED = StructType(
 )
 
 
+def packed_ids(ids: list[int]) -> bytes:
+    """Token ids as little-endian 32-bit integers."""
+    values = array("I", ids)
+    if sys.byteorder == "big":
+        values.byteswap()
+    return values.tobytes()
+
+
+class Chunks(dict):
+    """Packed ids of chunks of text seen before, each encoded with ``prefix`` in front."""
+
+    def __init__(self, encode: Callable[[str], list[int]], prefix: str) -> None:
+        super().__init__()
+        self.encode, self.prefix = encode, prefix
+
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= CACHED_CHUNKS:
+            self.clear()
+        ids = self[chunk] = packed_ids(self.encode(self.prefix + chunk))
+        return ids
+
+
 class Encoder:
-    """Token ids of texts as little-endian 32-bit integers; remembers frequent words."""
+    """Packed token ids of texts; frequent words are encoded once."""
 
     def __init__(self, folder: str, name: str) -> None:
         import tiktoken
@@ -60,31 +84,25 @@ class Encoder:
         with open(os.path.join(folder, f"{name}.json"), encoding="utf-8") as file:
             added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
         encoding = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.encode_chunk = encoding.encode_ordinary
-        self.added = {token: self.packed([id_]) for token, id_ in added.items()}
+        self.encode = encoding.encode_ordinary
+        self.added = {token: packed_ids([id_]) for token, id_ in added.items()}
         self.special = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def packed(ids: list[int]) -> bytes:
-        return b"".join(id_.to_bytes(ID_BYTES, "little") for id_ in ids)
-
-    def chunk(self, text: str) -> bytes:
-        ids = self.known.get(text)
-        if ids is None:
-            ids = self.packed(self.encode_chunk(text))
-            if len(self.known) >= CACHED_CHUNKS:
-                self.known.clear()
-            self.known[text] = ids
-        return ids
+        self.first, self.others = Chunks(self.encode, ""), Chunks(self.encode, " ")
+
+    def plain(self, text: str) -> bytes:
+        """Ids of a text without added tokens.
+
+        A single space between two words always begins a token, so the chunks
+        between such spaces are encoded on their own.
+        """
+        if ODD_SPACE.search(text):
+            return packed_ids(self.encode(text))
+        first, *others = text.split(" ")
+        return self.first[first] + b"".join(map(self.others.__getitem__, others))
 
     def __call__(self, text: str) -> bytes:
         parts = self.special.split(text) if self.special else [text]
-        return b"".join(
-            self.added[part] if part in self.added else b"".join(map(self.chunk, CUT.split(part)))
-            for part in parts
-            if part
-        )
+        return b"".join(self.added.get(part) or self.plain(part) for part in parts if part)
 
 
 class OpenSequences:
@@ -152,7 +170,7 @@ def pack(
     ``sequence_id`` and ``offset`` (gapless from 0).  What a sequence lacks to
     ``length`` is padding.
     """
-    end = Encoder.packed([end_id])
+    end = packed_ids([end_id])
     columns = [field.name for field in PLACED]
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
