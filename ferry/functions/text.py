@@ -94,11 +94,13 @@ def as_strings(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
 # partition value as its null folder, so the empty string, and any value that
 # starts with the escape mark, gets one extra mark in front.
 FOLDER_KEY_MARK = "~"
+# The folder Spark writes null partition values to.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def folder_key(c: Column) -> Column:
     """The partition-folder value for a text value (null stays null)."""
-    needs_mark = (c == F.lit("")) | c.startswith(FOLDER_KEY_MARK)
+    needs_mark = c.isin("", NULL_FOLDER) | c.startswith(FOLDER_KEY_MARK)
     return F.when(needs_mark, F.concat(F.lit(FOLDER_KEY_MARK), c)).otherwise(c)
 
 
@@ -110,7 +112,7 @@ def from_folder_key(c: Column) -> Column:
 def folder_key_literal(value: str | None) -> str | None:
     if value is None:
         return None
-    if value == "" or value.startswith(FOLDER_KEY_MARK):
+    if value in ("", NULL_FOLDER) or value.startswith(FOLDER_KEY_MARK):
         return FOLDER_KEY_MARK + value
     return value
 

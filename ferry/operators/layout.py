@@ -2,40 +2,20 @@
 
 Left as they are, the tasks of a partitioned write each open one file per
 value they hold: many small files.  Shuffled by the value alone, a value
-holding a third of the rows lands in one task.  Here each value is spread
-over as many tasks as its row count needs, ``ceil(rows / rows_per_file)``,
-so every file holds about ``rows_per_file`` rows and a hot value is written
-by many tasks in parallel.
+holding a third of the rows lands in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_FILE = 1_000_000
-
 
-def spread_by_value(
-    df: DataFrame,
-    column: str,
-    *,
-    rows_per_file: int = DEFAULT_ROWS_PER_FILE,
-    identity: Sequence[str] | None = None,
-) -> DataFrame:
-    """``df`` shuffled so each value of ``column`` is split over files of about ``rows_per_file`` rows.
+def spread_by_value(df: DataFrame, column: str) -> DataFrame:
+    """``df`` shuffled once so that each value of ``column`` is in few tasks.
 
-    The rows per value are counted first (a partial aggregate with one row
-    per value).  Each row's share is picked by a hash of ``identity``
-    (default: every column), so equal rows share a file.
+    Adaptive execution measures the shuffled partitions and splits large ones,
+    so a hot value is written by many tasks; their size follows
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
     """
-    sizes = df.groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
-    sizes = sizes.select(
-        F.col(column).alias("__value"), F.ceil(F.col("__n") / F.lit(rows_per_file)).alias("__shares")
-    )
-    cols = list(identity or df.columns)
-    joined = df.join(sizes, df[column].eqNullSafe(sizes["__value"]))
-    share = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("__shares"))
-    return joined.repartition(F.col(column), share).select(*df.columns)
+    return df.hint("rebalance", F.col(column))

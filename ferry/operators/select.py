@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.text import folded_values, fold
+from ferry.workspace import stored
 
 # The extract query with the table and the country bound as parameters.
 COUNTRY_QUERY = (
@@ -49,15 +50,16 @@ def country_query(spark: SparkSession, table: str, country: str) -> DataFrame:
 def filter_country_folded(df: DataFrame, country: str, column: str = "country") -> DataFrame:
     """Rows whose ``column`` equals ``country`` after trimming, NFC and case folding.
 
-    The distinct stored values are folded once, the ones that fold to the
-    wanted name are kept, and the rows are matched against them with a
-    semi-join.  The set of matching spellings is small next to the rows, so
-    Spark broadcasts it when its measured size allows and shuffles otherwise.
+    The distinct stored values are folded once and the ones that fold to the
+    wanted name are written to a small table.  The rows are matched against it
+    with a semi-join; Spark knows the table's size and so broadcasts it unless
+    it is large, and the rows stay where they are.
     """
     wanted = fold(country)
     spellings = folded_values(df, column).where(F.col("folded") == F.lit(wanted)).select(
         F.col("value").alias("__spelling")
     )
+    spellings = stored(spellings, "spellings")
     return df.join(spellings, F.col(column) == F.col("__spelling"), "left_semi")
 
 

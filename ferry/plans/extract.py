@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ferry.functions.schema import EXTRACT_COLUMNS, csv_safe
 from ferry.functions.text import folder_key, from_folder_key, render_records
-from ferry.operators.layout import DEFAULT_ROWS_PER_FILE, spread_by_value
+from ferry.operators.layout import spread_by_value
 from ferry.sources.avro import write_avro
 from ferry.sources.export import part_files, write_csv, write_text_records
 from ferry.sources.tables import materialize, staging_table
@@ -73,19 +73,17 @@ def export_by_folder_key(
     columns: Sequence[str] = EXTRACT_COLUMNS,
     header: bool = True,
     sep: str = ",",
-    rows_per_file: int = DEFAULT_ROWS_PER_FILE,
 ) -> None:
     """One CSV folder per distinct value of ``key`` in a single parallel write.
 
-    Each value is spread over files of about ``rows_per_file`` rows
-    (``spread_by_value``), so a value held by many rows is written by many
-    tasks.  Folder names keep the empty text apart from null (see
+    The records are shuffled once (``spread_by_value``), and a value held by
+    many rows is written by many tasks.  Folder names keep the empty text apart from null (see
     ``folder_key``).
     """
     keyed = csv_safe(records.select(*columns, folder_key(F.col(key)).alias("__key"))).withColumnRenamed(
         "__key", key
     )
-    keyed = spread_by_value(keyed, key, rows_per_file=rows_per_file)
+    keyed = spread_by_value(keyed, key)
     (
         keyed.write.mode("overwrite")
         .partitionBy(key)

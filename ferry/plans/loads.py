@@ -229,6 +229,22 @@ def load_files(
     return spark.createDataFrame(out, schema)
 
 
+# What Spark and its Avro reader report when a file cannot be read.
+DAMAGE = (
+    "FAILED_READ_FILE",
+    "PATH_NOT_FOUND",
+    "Not an Avro data file",
+    "AvroRuntimeException",
+    "Invalid sync",
+    "EOFException",
+)
+
+
+def is_damage(error: Exception) -> bool:
+    """Whether a load failed because of a file, not because of the cluster or the table."""
+    return any(sign in str(error) for sign in DAMAGE)
+
+
 def _load_batch(
     spark: SparkSession,
     files: list[LandedFile],
@@ -244,6 +260,8 @@ def _load_batch(
         try:
             load_table(_read_group(spark, group, reader_schema), table)
         except Exception as err:
+            if not is_damage(err):
+                raise
             if len(group) == 1:
                 log.warning("file %s failed to load: %s", group[0].file_id, err)
                 failed[group[0].file_id] = str(err).splitlines()[0]
@@ -329,15 +347,16 @@ def load_paths_once(
 ) -> DataFrame:
     """Load each landing path once, safe to stop at any point and rerun.
 
-    Only the first delivery of each path is loaded.  The ledger table lists
-    loaded files; the appended rows also carry their ``file_id``, so a file's
+    Only the first delivery of each path is loaded, also when a later run
+    brings the path again.  The ledger table lists loaded files; the appended rows also carry their ``file_id``, so a file's
     rows and their mark are committed by the same write, and a stop between
     a load and its ledger entry is repaired on the next run.
     Returns ``file_id, status, rows_loaded`` for the files this run loaded.
     """
     planned = first_delivery_per_path(files)
     if table_exists(spark, ledger_table):
-        planned = planned.join(spark.table(ledger_table).select("file_id"), "file_id", "left_anti")
+        loaded = spark.table(ledger_table).select("path").distinct()
+        planned = planned.join(loaded, "path", "left_anti")
     todo = landed_in_order(planned)
     # A stop between a load and its ledger entry leaves rows the ledger does
     # not list yet: look for this run's files in the table itself.
@@ -412,20 +431,26 @@ def merge_newest(
     table.  An incoming record replaces the stored row of its id only if it
     is newer in version order.  By default every file is its own commit;
     ``files_per_commit`` groups consecutive files into one commit for
-    throughput.  A commit is tagged with the position of its last file in
-    the given order, so a rerun skips merged files and a restart resumes at
-    the first unmerged one.  Every ``compact_every`` commits, and at the end,
+    throughput.  Merged files are listed by id in the table
+    ``<table>__merged`` after their commit, so a later run merges exactly the
+    files it has not seen, whatever list it gets; a file whose commit was cut
+    short is merged again, which changes nothing else.  Every ``compact_every`` commits, and at the end,
     the log is folded into the base.  Returns the number of files merged.
     """
     state = CurrentState(spark, table, columns)
-    done = state.last_position()
+    files = list(files)
+    progress = f"{table}__merged"
+    done: set[int] = set()
+    if table_exists(spark, progress):
+        seen = spark.table(progress).where(F.col("file_id").isin([f.file_id for f in files]))
+        done = {r.file_id for r in seen.toLocalIterator()}
     merged = commits = 0
-    pending: list[tuple[int, LandedFile]] = []
+    pending: list[LandedFile] = []
 
-    def commit(group: list[tuple[int, LandedFile]]) -> None:
+    def commit(group: list[LandedFile]) -> None:
         nonlocal merged, commits
         parts = []
-        for _, f in group:
+        for f in group:
             part = read_landed_file(spark, f.location, f.file_id, reader_schema)
             if f.landed_at is not None:
                 part = part.withColumn("landed_at", F.lit(f.landed_at).cast("timestamp"))
@@ -435,16 +460,18 @@ def merge_newest(
         incoming = parts[0]
         for part in parts[1:]:
             incoming = incoming.unionByName(part)
-        if state.merge(incoming, group[-1][0]):
-            merged += len(group)
-            commits += 1
-            if commits % compact_every == 0:
-                state.compact()
-
-    for position, f in enumerate(files):
-        if position <= done:
+        state.merge(incoming, state.last_position() + 1)
+        ids = [F.lit(f.file_id).cast("bigint") for f in group]
+        load_table(spark.range(1).select(F.explode(F.array(*ids)).alias("file_id")), progress)
+        merged += len(group)
+        commits += 1
+        if commits % compact_every == 0:
+            state.compact()
+
+    for f in files:
+        if f.file_id in done:
             continue
-        pending.append((position, f))
+        pending.append(f)
         if len(pending) == files_per_commit:
             commit(pending)
             pending = []
@@ -455,6 +482,10 @@ def merge_newest(
     return merged
 
 
+class TableChanged(RuntimeError):
+    """Rows were added or removed while a table was being rewritten."""
+
+
 def compact_table(spark: SparkSession, table: str, target_file_bytes: int = 128 * 1024 * 1024) -> int:
     """Rewrite a table into fewer, larger files without changing its rows.
 
@@ -474,7 +505,11 @@ def compact_table(spark: SparkSession, table: str, target_file_bytes: int = 128
     size = int(stats[0].split(" ")[0]) if stats else target_file_bytes
     n_files = max(1, -(-size // target_file_bytes))
     folder = f"{_versions_folder(spark, table)}/compacted-{unique_name('c')}"
+    before = set(spark.table(table).inputFiles())
     spark.table(table).repartition(n_files).write.mode("errorifexists").parquet(folder)
+    spark.catalog.refreshTable(table)
+    if set(spark.table(table).inputFiles()) != before:
+        raise TableChanged(f"{table} changed while it was compacted; it keeps its present files")
     swap_location(spark, table, folder)
     return n_files
 

@@ -113,6 +113,11 @@ def write_csv(
             raise NullMarkerInData(f"a text value equals the NULL marker {null_marker!r}")
         options.update(lossless_options(null_marker))
         options.pop("multiLine")
+    elif len(out.columns) == 1:
+        # A row whose only field is null would be an empty line, which the
+        # writer leaves out; a quoted empty field keeps the record.
+        only = F.col(f"`{out.columns[0]}`")
+        out = out.select(F.coalesce(only.cast("string"), F.lit("")).alias(out.columns[0]))
     if single_file:
         out = out.coalesce(1) if staged else out.repartition(1)
     out.write.mode(mode).options(**options).csv(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -49,6 +49,17 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/ferry/{label}-{unique_suffix()}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Later steps then start from files that survive lost executors, Spark knows
+    their size, and what made the rows is not computed a second time.
+    """
+    folder = run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def sql_string(value: str) -> str:
     """A SQL string literal for ``value``."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -28,11 +28,11 @@ def test_no_row_at_a_time_python(spark):
         assert "BatchEvalPython" not in plan_of(job(spark, folder))
 
 
-def test_folding_runs_on_distinct_values_only(spark):
+def test_folding_leaves_records_in_place(spark):
+    """Spellings are folded beforehand; records meet no Python and no shuffle."""
     plan = plan_of(extracts.country_extract_normalized(spark, tables_dir("sf0.001")))
-    assert plan.count("ArrowEvalPython") == 1
-    before_fold = plan.split("ArrowEvalPython")[1]
-    assert "HashAggregate" in before_fold.split("FileScan")[0]
+    assert "ArrowEvalPython" not in plan
+    assert "hashpartitioning" not in plan and "BroadcastHashJoin" in plan
 
 
 def test_connector_read_receives_filter_and_columns(spark):

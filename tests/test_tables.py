@@ -48,17 +48,17 @@ def test_manifest_quarantine_lists_disagreeing_files(spark):
 
 def test_hot_value_is_spread_over_files(spark):
     from ferry.operators.layout import spread_by_value
+    from ferry.workspace import run_folder
 
-    # Made-up rows: one value holds most rows, one is null, one is rare.
-    rows = [(i, "hot") for i in range(900)] + [(i, None) for i in range(50)] + [(1, "rare")]
-    df = spark.createDataFrame(rows, "i int, v string")
-    spread = spread_by_value(df, "v", rows_per_file=100)
-    # Small test data would be merged into one task by adaptive execution.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Made-up rows: one value holds most rows, some are null, one is rare.
+    value = F.when(F.col("id") % 20 == 0, None).when(F.col("id") == 7, "rare").otherwise("hot")
+    df = spark.range(0, 100_000, 1, 8).select("id", value.alias("v"), F.sha2(F.hex("id"), 256).alias("w"))
+    path = run_folder(spark, "spread")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
     try:
-        per_task = spread.groupBy(F.spark_partition_id().alias("p"), "v").count()
-        hot_tasks = per_task.where("v = 'hot'").count()
+        spread_by_value(df, "v").write.partitionBy("v").parquet(path)
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert hot_tasks >= 5
-    assert spread.exceptAll(df).count() == 0 and df.exceptAll(spread).count() == 0
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    written = spark.read.parquet(path)
+    assert 5 <= len(written.where("v = 'hot'").inputFiles()) <= 64
+    assert written.select("id", "v", "w").exceptAll(df).count() == 0 and written.count() == df.count()
