@@ -9,6 +9,7 @@ meets is compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,64 +22,79 @@ from ferry.workspace import stored
 
 # A pair at cosine 0.95 shares a step with probability 0.87 and so meets in at
 # least one table with probability 0.999; closer pairs meet more surely.
-TABLES, PROJECTIONS, WIDTH, SEED = 24, 10, 2.0, 11
+# Unrelated vectors share a bucket of one table once in two million pairs.
+TABLES, PROJECTIONS, WIDTH, SEED = 100, 20, 2.0, 11
+# The low bits of a bucket hold the number of its table.
+TABLE_BITS = 255
 # Buckets above this size are compared in blocks by several tasks.
 BLOCK_ROWS = 2_000
+HASHED_AT_ONCE = 1_000
 
 FOUND = StructType(
     [StructField("node", LongType()), StructField("root", LongType()), StructField("links", LongType())]
 )
 
 
-def bucket_keys(vectors: np.ndarray) -> np.ndarray:
-    """One 64-bit bucket for each unit vector and table."""
-    rng = np.random.default_rng(SEED)
-    directions = rng.standard_normal((vectors.shape[1], TABLES * PROJECTIONS))
-    offsets = rng.uniform(0, WIDTH, TABLES * PROJECTIONS)
-    mix = rng.integers(1, 1 << 62, PROJECTIONS, dtype=np.int64) * 2 + 1
-    steps = np.floor((vectors @ directions + offsets) / WIDTH).astype(np.int64)
-    return (steps.reshape(-1, TABLES, PROJECTIONS) * mix).sum(2)
+@lru_cache(maxsize=4)
+def _projections(width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Directions, offsets and hash factors for vectors of one width."""
+    rng = np.random.default_rng([SEED, width])
+    return (
+        rng.standard_normal((width, TABLES * PROJECTIONS)),
+        rng.uniform(0, WIDTH, TABLES * PROJECTIONS),
+        rng.integers(1, 1 << 62, PROJECTIONS, dtype=np.int64) * 2 + 1,
+    )
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length one, in double precision and without overflow."""
+    vectors = vectors.astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def bucket_keys(vectors: np.ndarray, tables: int = TABLES) -> np.ndarray:
+    """The buckets of unit vectors in the first ``tables`` tables, one column each."""
+    directions, offsets, mix = _projections(vectors.shape[1])
+    used = tables * PROJECTIONS
+    steps = np.floor((vectors @ directions[:, :used] + offsets[:used]) / WIDTH).astype(np.int64)
+    mixed = (steps.reshape(-1, tables, PROJECTIONS) * mix).sum(2)
+    return mixed & ~TABLE_BITS | np.arange(tables)
 
 
 @F.pandas_udf(ArrayType(LongType()))
 def _buckets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for vectors in batches:
-        keys = pd.Series([None] * len(vectors), dtype=object)
-        for width, at in vectors.groupby(vectors.map(len)).indices.items():
-            rows = np.stack(vectors.to_numpy()[at]).astype(np.float64)
-            rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-            for i, row in zip(at, bucket_keys(rows) + width):
-                keys[i] = row
-        yield keys
+        keys = np.empty(len(vectors), object)
+        for at in vectors.groupby(vectors.map(len)).indices.values():
+            for part in np.split(at, range(HASHED_AT_ONCE, len(at), HASHED_AT_ONCE)):
+                for i, row in zip(part, bucket_keys(unit(np.stack(vectors.to_numpy()[part])))):
+                    keys[i] = row
+        yield pd.Series(keys)
 
 
-def compare(block: pd.DataFrame, table: int, split: bool, threshold: float) -> pd.DataFrame | None:
-    """Links inside a block; with ``split`` only those between its two sides.
+def new_links(
+    vectors: np.ndarray, table: int, cut: int, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows at ``threshold`` or above that met in no earlier table.
 
-    ``links`` counts a partner only in the first table in which the pair meets,
-    so sums over tables count each pair once.  ``root`` is the smallest node of
-    the block that links lead to.
+    With a ``cut`` only pairs between the rows before and from it are compared.
     """
-    if split:
-        first = block["side"].to_numpy() == 0
-        order = np.argsort(~first, kind="stable")
-        block, cut = block.iloc[order], int(first.sum())
-    vectors = np.stack(block["vector"].to_numpy()).astype(np.float64)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    a, b = (vectors[:cut], vectors[cut:]) if split else (vectors, vectors)
-    i, j = np.nonzero(a @ b.T >= threshold)
-    i, j = (i, j + cut) if split else (i[i < j], j[i < j])
-    if not len(i):
-        return None
-    copies = block["copies"].to_numpy()
-    keys = np.stack(block["keys"].to_numpy())[:, :table]
-    new = np.ones(len(i), bool)
-    for column in keys.T:
-        new &= column[i] != column[j]
-    links = np.bincount(i[new], copies[j[new]], len(block)) + np.bincount(
-        j[new], copies[i[new]], len(block)
-    )
-    nodes = block["node"].to_numpy()
+    i, j = np.nonzero(vectors[: cut or None] @ vectors[cut:].T >= threshold)
+    j += cut
+    i, j = i[i < j], j[i < j]
+    if len(i) and table:
+        linked, places = np.unique(np.concatenate([i, j]), return_inverse=True)
+        a, b = places.reshape(2, -1)
+        for keys in bucket_keys(vectors[linked], table).T:
+            new = keys[a] != keys[b]
+            i, j, a, b = i[new], j[new], a[new], b[new]
+    return i, j
+
+
+def summed_links(i: np.ndarray, j: np.ndarray, nodes: np.ndarray, copies: np.ndarray) -> pd.DataFrame:
+    """For each linked node its number of partners and the smallest node that links lead to."""
+    links = np.bincount(i, copies[j], len(nodes)) + np.bincount(j, copies[i], len(nodes))
     roots = nodes.copy()
     while True:
         before = roots.copy()
@@ -86,33 +102,40 @@ def compare(block: pd.DataFrame, table: int, split: bool, threshold: float) -> p
         np.minimum.at(roots, j, before[i])
         if (roots == before).all():
             break
-    linked = np.union1d(i, j)
+    linked = links > 0
     return pd.DataFrame(
         {"node": nodes[linked], "root": roots[linked], "links": links[linked].astype(np.int64)}
     )
 
 
+BLOCK = ["bucket", "width", "low", "high"]
+
+
 def _compare_blocks(threshold: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows sorted by block; the last block of a batch may go on in the next."""
-        names = ["table", "bucket", "low", "high"]
         rest = None
         for batch in batches:
             rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            marks = rows[names].to_numpy()
+            marks = rows[BLOCK].to_numpy()
             begins = np.flatnonzero(np.r_[True, (marks[1:] != marks[:-1]).any(1)])
-            yield from blocks(rows, begins, marks)
+            yield from compare(rows.iloc[: begins[-1]], begins)
             rest = rows.iloc[begins[-1] :]
         if rest is not None:
-            yield from blocks(rest, np.array([0, len(rest)]), rest[names].to_numpy())
+            yield from compare(rest, np.array([0, len(rest)]))
 
-    def blocks(rows: pd.DataFrame, begins: np.ndarray, marks: np.ndarray) -> Iterator[pd.DataFrame]:
+    def compare(rows: pd.DataFrame, begins: np.ndarray) -> Iterator[pd.DataFrame]:
+        marks, sides = rows[BLOCK].to_numpy(), rows["side"].to_numpy()
+        nodes, copies, vectors = (rows[name].to_numpy() for name in ("node", "copies", "vector"))
         for begin, end in zip(begins[:-1], begins[1:]):
-            if end - begin > 1:
-                table, _, low, high = marks[begin]
-                found = compare(rows.iloc[begin:end], int(table), low != high, threshold)
-                if found is not None:
-                    yield found
+            bucket, _, low, high = marks[begin]
+            cut = int((sides[begin:end] == 0).sum()) if low != high else 0
+            if end - begin < 2 or low != high and cut in (0, end - begin):
+                continue
+            block = unit(np.stack(vectors[begin:end]))
+            i, j = new_links(block, int(bucket & TABLE_BITS), cut, threshold)
+            if len(i):
+                yield summed_links(i, j, nodes[begin:end], copies[begin:end])
 
     return run
 
@@ -141,30 +164,28 @@ def near_duplicates(
         .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
     )
     hashed = stored(classes.withColumn("keys", _buckets("vector")), "vector-buckets")
-    listed = hashed.select("*", F.posexplode("keys").alias("table", "bucket"))
-    sizes = listed.groupBy("table", "bucket").agg(F.count("*").alias("size")).where("size > 1")
-    own = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
+    listed = hashed.select("node", F.explode("keys").alias("bucket"))
+    sizes = listed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    # Only rows that meet another take their vector along.
+    meeting = listed.join(sizes, "bucket").join(hashed.drop("keys"), "node")
     blocks = (
-        listed.join(sizes, ["table", "bucket"])
-        .withColumn("chunks", F.ceil(F.col("size") / BLOCK_ROWS))
-        .withColumn("own", own)
+        meeting.withColumn("chunks", F.ceil(F.col("size") / BLOCK_ROWS))
+        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("chunks") - 1).cast("int"))))
         .select(
-            "table",
             "bucket",
+            F.size("vector").alias("width"),
             F.least("own", "other").alias("low"),
             F.greatest("own", "other").alias("high"),
             (F.col("own") > F.col("other")).cast("int").alias("side"),
             "node",
             "copies",
-            "keys",
             "vector",
         )
     )
-    place = ["table", "bucket", "low", "high"]
     found = (
-        blocks.repartition(*place)
-        .sortWithinPartitions(*place)
+        blocks.repartition(*BLOCK)
+        .sortWithinPartitions(*BLOCK, "side")
         .mapInPandas(_compare_blocks(threshold), FOUND)
     )
     found = stored(found, "vector-links")
