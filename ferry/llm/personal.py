@@ -81,7 +81,8 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of each match of the fixed patterns, by start, then kind."""
     spans = [(0, *span) for span in emails(text)]
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = (part.lstrip("0") for part in m[0].split("."))
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             spans.append((1, *m.span()))
     for m in CARD.finditer(text):
         if 14 <= m.end() - m.start() <= 37:
@@ -162,8 +163,7 @@ def trusted_patterns(
 def with_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, the text's digest ``text_hash``, and ``spans``: personal data by start and kind.
 
-    One row for each different (key, text); places count code points, the end
-    is exclusive.  Null texts hold nothing; null keys are kept.  Spans of the
+    One row for each input row; places count code points, the end is exclusive.  Null texts hold nothing; null keys are kept.  Spans of the
     fixed patterns carry one of ``KINDS``, learned ones ``LEARNED``.
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
@@ -173,14 +173,13 @@ def with_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     learned = (
         listed.where("seed IS NULL")
         .join(trusted_patterns(listed).select("pattern"), "pattern")
-        .groupBy("key", "text_hash")
+        .groupBy(F.col("key").alias("_key"), F.col("text_hash").alias("_hash"))
         .agg(F.collect_set(F.struct(F.lit(LEARNED).alias("kind"), "start", "end")).alias("learned"))
     )
-    once = found.select("key", "text_hash", "spans").dropDuplicates(["key", "text_hash"])
-    same = once["key"].eqNullSafe(learned["key"]) & (once["text_hash"] == learned["text_hash"])
-    return once.join(learned, same, "left").select(
-        once["key"].alias(key),
-        once["text_hash"],
+    same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("text_hash") == F.col("_hash"))
+    return found.join(learned, same, "left").select(
+        F.col("key").alias(key),
+        "text_hash",
         F.coalesce("learned", F.array().cast(SPANS_TYPE)).alias("learned"),
         "spans",
     )
@@ -233,7 +232,7 @@ def redact(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     columns = docs.columns
     learned = with_personal_data(docs, key, text).where("size(learned) > 0")
     learned = learned.select(F.col(key).alias("_key"), F.col("text_hash").alias("_hash"), "learned")
-    learned = learned.withColumnRenamed("learned", "_learned")
+    learned = learned.withColumnRenamed("learned", "_learned").dropDuplicates(["_key", "_hash"])
     same = docs[key].eqNullSafe(F.col("_key")) & (F.xxhash64(docs[text]) == F.col("_hash"))
     masked = docs.join(learned, same, "left").withColumn(text, _mask(docs[text], F.col("_learned")))
     if "n_chars" in columns:

@@ -24,8 +24,8 @@ MENU_MARKS = frozenset("| / > » › • · :: - – —".encode().split())
 
 # Phrases of site furniture; a short line holding one is boilerplate.
 BOILERPLATE = re.compile(
-    "all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|accept cookies"
-    "|click here|read more|sign up|log in|subscribe to|share this|back to top|javascript is disabled",
+    r"\b(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|accept cookies"
+    r"|click here|read more|sign up|log in|subscribe to|share this|back to top|javascript is disabled)\b",
     re.IGNORECASE,
 )
 BOILERPLATE_WORDS = 15  # longer lines are prose that mentions such a phrase

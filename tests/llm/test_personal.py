@@ -41,6 +41,7 @@ def test_long_runs_take_linear_time():
     assert fixed_spans("a" * 300_000) == []
     assert fixed_spans("1" * 300_000) == []
     assert fixed_spans("a." * 150_000 + "@") == []
+    assert fixed_spans("1.2.3." + "0" * 9_000) == [("ip", 0, 9_006)]
 
 
 def test_contexts_of_known_data_reveal_other_identifiers(spark):
@@ -61,4 +62,5 @@ def test_odd_rows(odd_docs):
     clean = redact(odd_docs)
     assert clean.columns == odd_docs.columns
     assert sorted(map(str, clean.collect())) == sorted(map(str, odd_docs.collect()))
+    assert with_personal_data(odd_docs).count() == odd_docs.count()
     assert with_personal_data(odd_docs.limit(0)).count() == 0

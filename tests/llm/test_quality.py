@@ -45,6 +45,11 @@ def test_lines_are_judged_before_documents(spark, prose):
     assert kept == {1: sentence, 2: sentence}
 
 
+def test_phrases_inside_other_words_are_no_boilerplate():
+    assert inspect("The weblog in question had a thread moreover.").lost_chars == 0
+    assert inspect("Please log in to go on.").lost_chars > 0
+
+
 def test_odd_rows(odd_docs):
     assert with_quality(odd_docs).count() == odd_docs.count()
     assert keep_clean(odd_docs).columns == odd_docs.columns
