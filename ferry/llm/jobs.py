@@ -98,9 +98,18 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(
     spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """All documents as pieces of training sequences; tokenizers default to ``TOKENIZER_DIR``."""
+    """Places and digests of all pieces of training sequences; tokenizers default to ``TOKENIZER_DIR``."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return packing.pack(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    pieces = packing.pack(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return pieces.select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
 
 
 def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ import json
 import os
 import re
 import sys
-import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
@@ -21,7 +20,14 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BinaryType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from ferry.workspace import stored
 
@@ -36,7 +42,7 @@ PIECE = [
     StructField("key", StringType()),
     StructField("start", LongType()),
     StructField("length", LongType()),
-    StructField("ids_crc32", LongType()),
+    StructField("ids", BinaryType()),
     StructField("doc_tokens", LongType()),
 ]
 PLACED = StructType(
@@ -149,7 +155,7 @@ def pieces_of(key: str, ids: bytes, length: int) -> Iterator[tuple]:
     step, total = length * ID_BYTES, len(ids) // ID_BYTES
     for at in range(0, len(ids), step):
         piece = ids[at : at + step]
-        yield key, at // ID_BYTES, len(piece) // ID_BYTES, zlib.crc32(piece), total
+        yield key, at // ID_BYTES, len(piece) // ID_BYTES, piece, total
 
 
 def pack(
@@ -166,9 +172,10 @@ def pack(
 
     A document is its text's ids and ``end_id``; a null or empty text has the
     end id alone, repeated rows are packed each.  Result: ``key``, ``start``
-    (ids before the piece), ``length``, ``ids_crc32``, ``doc_tokens``,
-    ``sequence_id`` and ``offset`` (gapless from 0).  What a sequence lacks to
-    ``length`` is padding.
+    (ids before the piece), ``length``, ``ids`` (little-endian 32-bit integers),
+    ``doc_tokens``, ``sequence_id`` and ``offset`` (gapless from 0).  The ids of
+    a sequence's pieces, joined by ``offset``, are the sequence; what it lacks
+    to ``length`` is padding.
     """
     end = packed_ids([end_id])
     columns = [field.name for field in PLACED]
@@ -219,7 +226,7 @@ def pack(
         F.col("key").cast(kind).alias(key),
         "start",
         "length",
-        "ids_crc32",
+        "ids",
         "doc_tokens",
         number.alias("sequence_id"),
         "offset",

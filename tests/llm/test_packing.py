@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from ferry.llm.jobs import packed_sequences
 from ferry.llm.packing import Encoder, pack
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
@@ -35,7 +36,7 @@ def test_every_id_lies_in_one_piece(spark, encode, prose, length, odd_docs):
     for r in rows:
         if r.doc_id != 5:
             ids = encode(texts[r.doc_id] or "")[r.start : r.start + r.length]
-            assert (len(ids), zlib.crc32(ids.tobytes())) == (r.length, r.ids_crc32)
+            assert (len(ids), ids.tobytes()) == (r.length, bytes(r.ids))
     sequences = {}
     for r in rows:
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
@@ -53,3 +54,11 @@ def test_every_id_lies_in_one_piece(spark, encode, prose, length, odd_docs):
 def test_odd_rows(odd_docs):
     assert pack(odd_docs, FOLDER).where("start = 0").count() == odd_docs.count()
     assert pack(odd_docs.limit(0), FOLDER).count() == 0
+
+
+def test_digests_follow_the_ids(spark, encode, prose, tmp_path):
+    texts = {i: prose(20 + i) for i in range(5)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    digests = {r.doc_id: r.ids_crc32 for r in packed_sequences(spark, str(tmp_path), FOLDER).collect()}
+    assert digests == {key: zlib.crc32(encode(text).tobytes()) for key, text in texts.items()}
