@@ -28,7 +28,8 @@ def test_usual_wordings(spark):
         "ISC": "Released under the ISC license",
         "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0",
     }
-    cases = [*texts.items()]
+    marks = ["{}", "({})", '"{}"', "“{}”", "/* {} */", "# {}", "[*{}*]", "<p>{}</p>"]
+    cases = [(license, mark.format(text)) for license, text in texts.items() for mark in marks]
     cases.append(("MIT", "Released under the MIT License"))
     rows = [(i, text) for i, (_, text) in enumerate(cases)]
     assert found_in(spark, rows) == {(i, license) for i, (license, _) in enumerate(cases)}
