@@ -4,14 +4,15 @@ Fixed patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers.  Their finds are the seeds of a bootstrap: the words in front of a
 seed form a lexical pattern, patterns and the tokens they introduce form a
 graph, and scores travel over it until patterns that introduce personal data
-almost only are known.  Other number-like tokens behind those patterns are then
-personal data as well.
+almost only are known.  Other numbers, user names and written-out addresses
+behind those patterns are then personal data as well.
 """
 
 from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -36,9 +37,26 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# A number-like token: digits make it an identifier rather than a word.
-TOKEN = re.compile(r"(?<![^\s=:\"'(])[\w./-]*[0-9][\w./-]*[\w]")
+# Numbers in one piece or in groups: account numbers, digits with brackets, tokens with digits.
+NUMBER = re.compile(
+    r"""(?<![^\s=:"'(])(?:
+    [A-Z]{2}[0-9]{2}(?:[ ][A-Z0-9]{4}){2,7}(?:[ ][A-Z0-9]{1,3})?(?!\w)
+    |\(?[0-9]+\)?(?:[ ./-]{1,2}\(?[0-9]+\)?)+(?![./-]?\w)
+    |[\w./-]*[0-9][\w./-]*\w)""",
+    re.VERBOSE,
+)
 MIN_LENGTH, MIN_DIGITS = 6, 4
+# Mail addresses with their signs in words: "name (at) host", "name at host dot org".
+WRITTEN = re.compile(
+    r"""(?<![\w.+-])[\w.+-]++(?:
+    [ ]?[(\[{][ ]?at[ ]?[)\]}][ ]?[\w-]+(?:(?:\.|[ ]?[(\[{][ ]?dot[ ]?[)\]}][ ]?|[ ]dot[ ])[\w-]+)*
+    |[ ]at[ ][\w-]+(?:[ ]dot[ ][\w-]+)+)""",
+    re.VERBOSE | re.IGNORECASE,
+)
+WRITTEN_SIGN = re.compile(r"[(\[{] ?at ?[)\]}]| dot ", re.IGNORECASE)
+# User names: marked by @ or an underscore, or any single word behind a label.
+HANDLE = re.compile(r"(?<![^\s=:\"'(])(?:@\w[\w.-]*\w|[^\W_]\w*_\w*[^\W_])")
+LABELLED = re.compile(r"[^\W\d_][:=][ ]?([^\W\d_][\w.-]*\w)")
 CONTEXT_CHARS = 60
 CONTEXT = re.compile(r"(\S+)\s+(\S*)\s*\Z")
 
@@ -102,18 +120,33 @@ def pattern_before(text: str, start: int) -> str | None:
     return re.sub("[0-9]", "0", f"{found[1]} {found[2]}").lower() if found else None
 
 
+def candidates(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Places between ``start`` and ``end`` that may hold an identifier, the most telling kind first."""
+    if WRITTEN_SIGN.search(text, start, end):
+        yield from (m.span() for m in WRITTEN.finditer(text, start, end))
+    for m in NUMBER.finditer(text, start, end):
+        digits = sum(c.isdigit() for c in m[0])
+        is_name = digits < len(m[0]) and m[0].isalnum() and m[0][0].isalpha()
+        if len(m[0]) >= MIN_LENGTH and digits >= MIN_DIGITS or is_name and len(m[0]) >= MIN_DIGITS:
+            yield m.span()
+    if text.find("@", start, end) >= 0 or text.find("_", start, end) >= 0:
+        yield from (m.span() for m in HANDLE.finditer(text, start, end))
+    yield from (m.span(1) for m in LABELLED.finditer(text, start, end))
+
+
 def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple]:
-    """Seeds and number-like tokens with the pattern in front of each."""
-    places = [(kind, start, end) for kind, start, end in spans]
-    taken = sorted((start, end) for _, start, end in spans)
-    k = 0
-    for m in TOKEN.finditer(text):
-        start, end = m.span()
-        while k < len(taken) and taken[k][1] <= start:
-            k += 1
-        free = k == len(taken) or taken[k][0] >= end
-        if free and end - start >= MIN_LENGTH and sum(c.isdigit() for c in m[0]) >= MIN_DIGITS:
-            places.append((None, start, end))
+    """Seeds and possible identifiers between them, with the pattern in front of each."""
+    places, free_from = list(spans), 0
+    for _, start, end in [*sorted(spans, key=lambda span: span[1]), (None, len(text), len(text))]:
+        taken: list[tuple[int, int]] = []
+        if free_from < start:
+            for s, e in candidates(text, free_from, start):
+                at = bisect_left(taken, (s, e))
+                before = at and taken[at - 1][1] > s
+                if not before and (at == len(taken) or taken[at][0] >= e):
+                    taken.insert(at, (s, e))
+        places += [(None, s, e) for s, e in taken]
+        free_from = max(free_from, end)
     found = ((seed, s, e, pattern_before(text, s), text[s:e].lower()) for seed, s, e in places)
     return [mention for mention in found if mention[3]]
 

@@ -58,6 +58,17 @@ def test_contexts_of_known_data_reveal_other_identifiers(spark):
     assert texts[101] == rows[-1][1]
 
 
+def test_whole_identifiers_are_found_behind_trusted_words(spark):
+    """All names and numbers are made up for this test."""
+    values = ["123 45 6789", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "(415) 555-0199"]
+    values += ["jane (at) mail", "jane at mail dot example", "@jane.doe", "jane_doe", "janedoe", "jdoe92"]
+    rows = [(i, f"please contact member: user{i}@mail.example today") for i in range(80)]
+    rows += [(100 + i, f"please contact member: {value} today") for i, value in enumerate(values)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r.text for r in redact(docs).where("doc_id >= 100").collect()}
+    assert texts == {"please contact member: <identifier> today"}
+
+
 def test_odd_rows(odd_docs):
     clean = redact(odd_docs)
     assert clean.columns == odd_docs.columns
