@@ -170,8 +170,9 @@ def trusted_patterns(
     """Patterns that introduce personal data almost only.
 
     ``found`` has a row per mention with ``pattern``, ``value`` and ``seed``.
-    A seed value scores 1, another value the best confidence of its patterns;
-    a pattern's confidence is the mean score of its values, one doubtful value
+    A seed value scores 1, another value the best confidence of its patterns
+    that are trusted already, so no pattern lifts itself over the limit; a
+    pattern's confidence is the mean score of its values, one doubtful value
     added.  At least ``min_seeds`` different seeds must stand behind a pattern.
     """
     edges = found.groupBy("pattern", "value").agg(F.max(F.col("seed").isNotNull()).alias("is_seed"))
@@ -183,14 +184,16 @@ def trusted_patterns(
             F.count_if("is_seed").alias("seeds"),
         )
 
+    is_trusted = (F.col("seeds") >= min_seeds) & (F.col("confidence") >= min_confidence)
     patterns = confidence(edges.withColumn("score", F.col("is_seed").cast("double")))
     for _ in range(rounds):
-        linked = edges.join(patterns.select("pattern", "confidence"), "pattern")
+        trusted = patterns.where(is_trusted).select("pattern", "confidence")
+        linked = edges.join(trusted, "pattern", "left")
         values = linked.groupBy("value").agg(
-            F.when(F.max("is_seed"), 1.0).otherwise(F.max("confidence")).alias("score")
+            F.when(F.max("is_seed"), 1.0).otherwise(F.coalesce(F.max("confidence"), F.lit(0.0))).alias("score")
         )
         patterns = confidence(edges.join(values, "value"))
-    return patterns.where((F.col("seeds") >= min_seeds) & (F.col("confidence") >= min_confidence))
+    return patterns.where(is_trusted)
 
 
 def with_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

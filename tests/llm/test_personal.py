@@ -3,7 +3,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ferry.llm.personal import fixed_spans, luhn, redact, with_personal_data
+from ferry.llm.personal import fixed_spans, luhn, redact, trusted_patterns, with_personal_data
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -58,6 +58,14 @@ def test_contexts_of_known_data_reveal_other_identifiers(spark):
     assert texts[101] == rows[-1][1]
 
 
+def test_frequent_patterns_do_not_lift_themselves(spark):
+    """Two fifths of the values behind "part no" are known data, nine tenths of those behind "mail to"."""
+    rows = [("part no", f"v{i}", "email" if i < 40 else None) for i in range(100)]
+    rows += [("mail to", f"m{i}", "email" if i < 90 else None) for i in range(100)]
+    found = spark.createDataFrame(rows, "pattern string, value string, seed string")
+    assert [r.pattern for r in trusted_patterns(found).collect()] == ["mail to"]
+
+
 def test_whole_identifiers_are_found_behind_trusted_words(spark):
     """All names and numbers are made up for this test."""
     values = ["123 45 6789", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "(415) 555-0199"]
