@@ -22,6 +22,12 @@ SYMBOLS = "#*$%&|<>"
 # Marks that separate the entries of menus, breadcrumbs and link lists.
 MENU_MARKS = frozenset("| / > » › • · :: - – —".encode().split())
 
+# Marks that separate short entries at any length of line, also without spaces.
+ENTRY_MARK = re.compile(r"\s*(?:[|»›•·]|::|\s[>/]\s)\s*")
+# One to three words and nothing else: no closing punctuation, no marks of code.
+ENTRY = re.compile(r"[^\W_][\w&'’-]*(?: [\w&'’-]+){0,2}")
+MENU_ENTRIES = 3  # as many entries in a line, or lines of one entry in a row, are a menu
+
 # Phrases of site furniture; a short line holding one is boilerplate.
 BOILERPLATE = re.compile(
     r"\b(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|accept cookies"
@@ -31,6 +37,8 @@ BOILERPLATE = re.compile(
 BOILERPLATE_WORDS = 15  # longer lines are prose that mentions such a phrase
 
 MARK_RUN = re.compile(r"[^\w\s]{2}")
+# Calls and assignments: in code, doubled marks and bars are no decoration.
+CODE = re.compile(r"\w\([^()]*\)|\w\s*[-+*/|&]?=\s*\S")
 
 
 class TextReport(NamedTuple):
@@ -72,12 +80,36 @@ def repeated_words(words: list[bytes]) -> int:
     return covered
 
 
+def is_menu(line: str) -> bool:
+    """Whether a line is a list of short entries with marks between them."""
+    entries = [entry for entry in ENTRY_MARK.split(line.strip()) if entry]
+    return len(entries) >= MENU_ENTRIES and all(map(ENTRY.fullmatch, entries))
+
+
+def menu_lines(lines: list[str]) -> set[int]:
+    """Places of lines in menus with one entry a line; blank lines may lie between them.
+
+    Entries begin with a capital, which tells them from code and from verse in
+    short lines.
+    """
+    found, run = set(), []
+    for at, line in enumerate([*lines, "."]):
+        entry = line.strip()
+        if entry[:1].isupper() and ENTRY.fullmatch(entry):
+            run.append(at)
+        elif entry:
+            if len(run) >= MENU_ENTRIES:
+                found.update(run)
+            run = []
+    return found
+
+
 def line_fails(line: str, words: list[bytes], may_repeat: bool) -> bool:
     """Whether a line is decoration, navigation or boilerplate rather than text."""
     n = len(words)
-    if n >= 3 and 10 * len(MARK_RUN.findall(line)) > 3 * n:
-        return True
-    if n >= 6 and 5 * sum(map(MENU_MARKS.__contains__, words)) >= n:
+    decoration = n >= 3 and 10 * len(MARK_RUN.findall(line)) > 3 * n
+    menu = n >= 6 and 5 * sum(map(MENU_MARKS.__contains__, words)) >= n
+    if (decoration or menu or is_menu(line)) and not CODE.search(line):
         return True
     if n <= BOILERPLATE_WORDS and BOILERPLATE.search(line):
         return True
@@ -91,12 +123,14 @@ def inspect(text: str | None) -> TextReport:
     repeated = repeated_words(words)
     seen, kept = set(), []
     duplicates = lost = 0
-    for line in text.split("\n"):
+    lines = text.split("\n")
+    menus = menu_lines(lines)
+    for at, line in enumerate(lines):
         own = line.encode().split()
         if own:
             duplicates += line in seen
             seen.add(line)
-            if line_fails(line, own, may_repeat=repeated > 0):
+            if at in menus or line_fails(line, own, may_repeat=repeated > 0):
                 lost += letters(line)
                 continue
         kept.append(line)

@@ -50,6 +50,25 @@ def test_phrases_inside_other_words_are_no_boilerplate():
     assert inspect("Please log in to go on.").lost_chars > 0
 
 
+def test_menus_of_any_form_are_dropped():
+    menus = ["Home | News | Sport", "Home|News|Sport|Shop", "Start » Shop » Shoes", "Home\nProducts\nAbout us"]
+    for menu in menus:
+        assert inspect(f"{menu}\nThe shop opens at nine.").cleaned == "The shop opens at nine."
+    page = "\n".join(f"Entry{i}" for i in range(60))
+    assert inspect(page).lost_chars == inspect(page).word_chars
+
+
+def test_prose_verse_and_code_stay():
+    texts = [
+        "Chapter One\n\nIt was late. The rain had stopped, and nobody spoke.\nThe End",
+        "so much depends\nupon\n\na red wheel\nbarrow",
+        "Tyger Tyger, burning bright,\nIn the forests of the night;\nWhat immortal hand or eye,",
+        "import os\n\ndef f(x: int|str|None):\n    if x:\n        return x\n    else:\n        y = a | b | c",
+    ]
+    for text in texts:
+        assert inspect(text).cleaned == text
+
+
 def test_odd_rows(odd_docs):
     assert with_quality(odd_docs).count() == odd_docs.count()
     assert keep_clean(odd_docs).columns == odd_docs.columns
