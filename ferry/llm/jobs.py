@@ -16,6 +16,7 @@ from ferry.llm import (
     personal,
     quality,
     repeats,
+    toxicity,
     vectors,
 )
 from ferry.workspace import run_folder
@@ -136,3 +137,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.remove_repeats(table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(docs, labels.where(~held_out))
+    score = F.col("toxicity")
+    return toxicity.with_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        score.alias("score"),
+        F.when(score >= 0.5, 1).otherwise(0).alias("predicted"),
+    )
