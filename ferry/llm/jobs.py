@@ -11,6 +11,7 @@ from ferry.llm import (
     archives,
     fingerprints,
     licenses,
+    merkle,
     mixing,
     packing,
     personal,
@@ -152,3 +153,27 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         score.alias("score"),
         F.when(score >= 0.5, 1).otherwise(0).alias("predicted"),
     )
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests that prove each document part of the dataset, tried on documents that were tampered with."""
+    docs = table(spark, tables_dir, "documents")
+    values = lambda size: [F.col(c) for c in ("doc_id", "source", "lang")] + [size, F.col("text")]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    size = F.col("n_chars").cast("long")
+    leaf = merkle.row_digest(values(size))
+    leaves = docs.select(
+        F.col("doc_id").alias("key"),
+        F.col("lang").alias("branch"),
+        leaf.alias("digest"),
+        F.when(tampered, merkle.row_digest(values(size + 1))).otherwise(leaf).alias("changed"),
+    )
+    return merkle.versions(leaves).select(
+        F.col("key").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"),
+        (F.col("version_root") == F.col("root")).alias("verified"),
+    )
