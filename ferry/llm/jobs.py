@@ -15,6 +15,7 @@ from ferry.llm import (
     mixing,
     packing,
     personal,
+    phrases,
     quality,
     repeats,
     toxicity,
@@ -177,3 +178,8 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("version_root").alias("folded_root"),
         (F.col("version_root") == F.col("root")).alias("verified"),
     )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The firmest phrases of two and three words of every language."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
