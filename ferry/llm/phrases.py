@@ -51,7 +51,7 @@ def keyed(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def mine(shard: pd.DataFrame, max_words: int, min_count: int) -> pd.DataFrame:
-    """The phrases that reach the shard's own limit, one row per bucket of hashes."""
+    """The phrases of one language that reach the shard's own limit, one row per bucket of hashes."""
     lang, part, buckets, total = shard[["lang", "part", "buckets", "bytes"]].iloc[0]
     own = sum(len(text.encode()) for text in shard["text"])
     limit = max(1, -(-min_count * own // max(1, int(total))))
@@ -95,7 +95,7 @@ def unite(reports: pd.DataFrame, min_count: int) -> pd.DataFrame:
 
 
 def count(shard: pd.DataFrame, candidates: pd.DataFrame, max_words: int) -> pd.DataFrame:
-    """How often each candidate occurs in the shard, and, under null, its number of words."""
+    """How often each candidate of one language occurs in the shard, and, under null, its number of words."""
     lang, buckets = shard[["lang", "buckets"]].iloc[0]
     data = plain_text(shard["text"].tolist())
     words = np.array([*data.split(), b""], object)[:-1]
@@ -128,8 +128,9 @@ def frequent_phrases(
     Words are in lower case (A-Z only) and joined by single spaces.  Phrases stay
     within pieces of text that end at ``.,;:!?`` and line ends.  Each language
     is counted on its own, a null one as ``und``; the row with a null phrase
-    has the number of all words of a language.  Null texts are empty.  The key
-    only spreads the documents over shards; equal rows share a shard.
+    has the number of all words of a language.  Null texts are empty.  Shards
+    hold documents of all languages; the key only spreads them, and equal rows
+    share a shard.
     """
     rows = docs.select(
         F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
@@ -137,19 +138,24 @@ def frequent_phrases(
         F.xxhash64(F.col(key), F.col(text)).alias("spread"),
     )
     sizes = rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes"))
-    parts = F.floor(F.col("bytes") / shard_bytes) + 1
-    sizes = stored(
-        sizes.withColumn("parts", parts).withColumn("buckets", F.floor(F.col("parts") / 2) + 1), "languages"
-    )
-    shards = rows.join(sizes, "lang").select(
-        "lang", F.pmod("spread", "parts").alias("part"), "buckets", "bytes", "text"
-    )
-    by_shard = shards.groupBy("lang", "part")
-    reports = by_shard.applyInPandas(lambda shard: mine(shard, max_words, min_count), REPORTS)
+    buckets = F.floor(F.col("bytes") / (2 * shard_bytes)) + 1
+    sizes = stored(sizes.withColumn("buckets", buckets), "languages")
+    parts = (sizes.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes + 1
+    part = F.pmod("spread", F.lit(parts)).alias("part")
+    shards = rows.join(sizes, "lang").select("lang", part, "buckets", "bytes", "text").groupBy("part")
+
+    def mined(shard: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([mine(own, max_words, min_count) for _, own in shard.groupby("lang")])
+
+    def counted(shard: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        found = [
+            count(own, candidates[candidates["lang"] == lang], max_words) for lang, own in shard.groupby("lang")
+        ]
+        return pd.concat(found) if found else pd.DataFrame(columns=["lang", "phrase", "count"])
+
+    reports = shards.applyInPandas(mined, REPORTS)
     candidates = reports.groupBy("lang", "bucket").applyInPandas(lambda own: unite(own, min_count), CANDIDATES)
-    counts = by_shard.cogroup(candidates.groupBy("lang", "part")).applyInPandas(
-        lambda shard, own: count(shard, own, max_words), COUNTS
-    )
+    counts = shards.cogroup(candidates.groupBy("part")).applyInPandas(counted, COUNTS)
     counts = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return counts.where((F.col("count") >= min_count) | F.col("phrase").isNull())
 
