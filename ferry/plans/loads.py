@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from ferry.functions.schema import EXTRACT_COLUMNS, PERSON_COLUMNS
 from ferry.functions.text import render_records
 from ferry.operators import select
+from ferry.plans.repair import repair_files
 from ferry.sources.avro import AVRO_FORMAT, read_avro
 from ferry.sources.current import CurrentState
 from ferry.sources.export import write_csv, write_text_records
@@ -30,10 +31,9 @@ from ferry.sources.landing import file_fields, read_landed, read_landed_file
 from ferry.sources.tables import (
     load_table,
     materialize,
+    replace_rows,
     staging_table,
-    swap_location,
     table_exists,
-    table_location,
 )
 from ferry.workspace import quote_name, unique_name
 
@@ -348,25 +348,35 @@ def load_paths_once(
     """Load each landing path once, safe to stop at any point and rerun.
 
     Only the first delivery of each path is loaded, also when a later run
-    brings the path again.  The ledger table lists loaded files; the appended rows also carry their ``file_id``, so a file's
-    rows and their mark are committed by the same write, and a stop between
-    a load and its ledger entry is repaired on the next run.
+    brings the path again.  The ledger table lists loaded files.  Before a file
+    is loaded, its path is written to the table ``<ledger_table>__started``.  A
+    later run finds there what an earlier one left unfinished, whatever files
+    it is given itself: it compares those files with the table, completes
+    them, and enters them in the ledger.
     Returns ``file_id, status, rows_loaded`` for the files this run loaded.
     """
+    started_table = f"{ledger_table}__started"
+    ledger_schema = "file_id bigint, path string, rows_loaded bigint"
+    if table_exists(spark, started_table):
+        started = spark.table(started_table).dropDuplicates(["file_id"])
+        if table_exists(spark, ledger_table):
+            started = started.join(spark.table(ledger_table), "path", "left_anti")
+        open_files = [LandedFile(**r.asDict()) for r in started.toLocalIterator()]
+        if open_files:
+            _finish(spark, open_files, table, ledger_table, reader_schema)
     planned = first_delivery_per_path(files)
     if table_exists(spark, ledger_table):
         loaded = spark.table(ledger_table).select("path").distinct()
         planned = planned.join(loaded, "path", "left_anti")
     todo = landed_in_order(planned)
-    # A stop between a load and its ledger entry leaves rows the ledger does
-    # not list yet: look for this run's files in the table itself.
+    if todo:
+        entries = [(f.file_id, f.location, f.path, f.schema_version) for f in todo]
+        schema = "file_id bigint, location string, path string, schema_version int"
+        load_table(spark.createDataFrame(entries, schema), started_table)
+    # Rows of these files can only come from loads that kept no record of their start.
     present = _rows_per_file(spark, table, [f.file_id for f in todo])
-    if present:
-        recovered = [(f.file_id, f.path, present[f.file_id]) for f in todo if f.file_id in present]
-        load_table(
-            spark.createDataFrame(recovered, "file_id bigint, path string, rows_loaded bigint"), ledger_table
-        )
-        todo = [f for f in todo if f.file_id not in present]
+    _finish(spark, [f for f in todo if f.file_id in present], table, ledger_table, reader_schema)
+    todo = [f for f in todo if f.file_id not in present]
     report = load_files(spark, todo, table, reader_schema)
     paths = {f.file_id: f.path for f in todo}
     ledger = [
@@ -374,10 +384,31 @@ def load_paths_once(
         for r in report.where(F.col("status") == "loaded").collect()
     ]
     if ledger:
-        load_table(spark.createDataFrame(ledger, "file_id bigint, path string, rows_loaded bigint"), ledger_table)
+        load_table(spark.createDataFrame(ledger, ledger_schema), ledger_table)
     return report
 
 
+def _finish(
+    spark: SparkSession,
+    files: list[LandedFile],
+    table: str,
+    ledger_table: str,
+    reader_schema: str | None,
+) -> None:
+    """Complete files that a stopped run may have loaded in part, and enter them in the ledger.
+
+    Files of which the table has nothing are left to be loaded as usual.
+    """
+    present = _rows_per_file(spark, table, [f.file_id for f in files])
+    files = [f for f in files if f.file_id in present]
+    if not files:
+        return
+    names = spark.createDataFrame([(f.file_id, f.path) for f in files], "file_id bigint, path string")
+    report = repair_files(_read_group(spark, files, reader_schema), names.select("file_id"), table)
+    entries = report.join(names, "file_id").select("file_id", "path", F.col("rows_after").alias("rows_loaded"))
+    load_table(entries, ledger_table)
+
+
 def append_widening(spark: SparkSession, files: Iterable[LandedFile], table: str) -> DataFrame:
     """Append files in order with their own schemas; new fields widen the table.
 
@@ -407,10 +438,6 @@ def append_widening(spark: SparkSession, files: Iterable[LandedFile], table: str
 
 # --- merges and rewrites ------------------------------------------------------
 
-def _versions_folder(spark: SparkSession, table: str) -> str:
-    return table_location(spark, table).rstrip("/") + "-versions"
-
-
 def merge_newest(
     spark: SparkSession,
     files: Iterable[LandedFile],
@@ -482,36 +509,27 @@ def merge_newest(
     return merged
 
 
-class TableChanged(RuntimeError):
-    """Rows were added or removed while a table was being rewritten."""
-
-
 def compact_table(spark: SparkSession, table: str, target_file_bytes: int = 128 * 1024 * 1024) -> int:
     """Rewrite a table into fewer, larger files without changing its rows.
 
-    The rows are rewritten to a new folder sized by the table's bytes on
-    disk, then the table is pointed at that folder in one catalog update:
-    readers see the old files or the new ones, never a mix.  The old files
-    stay where they are, for readers still using them; removing them later
-    is left to the table's owner.  Returns the number of files written.
+    An unpartitioned table gets files of about ``target_file_bytes``, by its
+    size on disk; each partition of a partitioned one gets as few files as
+    adaptive execution makes of it.  See ``replace_rows`` for what readers see and
+    what stays behind.  Returns the number of files afterwards.
     """
-    spark.sql(f"ANALYZE TABLE {quote_name(table)} COMPUTE STATISTICS NOSCAN")
-    stats = (
-        spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(table)}")
-        .where(F.col("col_name") == "Statistics")
-        .select("data_type")
-        .first()
-    )
-    size = int(stats[0].split(" ")[0]) if stats else target_file_bytes
-    n_files = max(1, -(-size // target_file_bytes))
-    folder = f"{_versions_folder(spark, table)}/compacted-{unique_name('c')}"
-    before = set(spark.table(table).inputFiles())
-    spark.table(table).repartition(n_files).write.mode("errorifexists").parquet(folder)
-    spark.catalog.refreshTable(table)
-    if set(spark.table(table).inputFiles()) != before:
-        raise TableChanged(f"{table} changed while it was compacted; it keeps its present files")
-    swap_location(spark, table, folder)
-    return n_files
+    rows = spark.table(table)
+    if not any(column.isPartition for column in spark.catalog.listColumns(table)):
+        spark.sql(f"ANALYZE TABLE {quote_name(table)} COMPUTE STATISTICS NOSCAN")
+        stats = (
+            spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(table)}")
+            .where(F.col("col_name") == "Statistics")
+            .select("data_type")
+            .first()
+        )
+        size = int(stats[0].split(" ")[0]) if stats else target_file_bytes
+        rows = rows.repartition(max(1, -(-size // target_file_bytes)))
+    replace_rows(table, rows)
+    return len(spark.table(table).inputFiles())
 
 
 # --- schemas of landed files --------------------------------------------------

@@ -117,7 +117,9 @@ def write_csv(
         # A row whose only field is null would be an empty line, which the
         # writer leaves out; a quoted empty field keeps the record.
         only = F.col(f"`{out.columns[0]}`")
-        out = out.select(F.coalesce(only.cast("string"), F.lit("")).alias(out.columns[0]))
+        if not isinstance(out.schema[0].dataType, T.StringType):
+            only = F.when(only.isNotNull(), F.to_csv(F.struct(only)))  # as the writer formats it
+        out = out.select(F.coalesce(only, F.lit("")).alias(out.columns[0]))
     if single_file:
         out = out.coalesce(1) if staged else out.repartition(1)
     out.write.mode(mode).options(**options).csv(path)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +121,73 @@ def swap_location(spark: SparkSession, table: str, location: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+class TableChanged(RuntimeError):
+    """Rows were added or removed while a table was being rewritten."""
+
+
+def _partitions(spark: SparkSession, table: str) -> set[str]:
+    """Partition folders of a table as its catalog names them, e.g. ``country=Peru``."""
+    return {r[0] for r in spark.sql(f"SHOW PARTITIONS {quote_name(table)}").toLocalIterator()}
+
+
+def _partition_clause(folder: str) -> str:
+    pairs = (part.split("=", 1) for part in folder.split("/"))
+    return ", ".join(f"{quote_name(unquote(name))} = {sql_string(unquote(value))}" for name, value in pairs)
+
+
+def _swap_partitions(spark: SparkSession, table: str, folder: str, keys: Sequence[str]) -> None:
+    """Point every partition of ``table`` at its part of ``folder``, one after the other."""
+    written = f"{table}_{unique_name('written')}"
+    columns = ", ".join(
+        f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in spark.table(table).schema.fields
+    )
+    spark.sql(
+        f"CREATE TABLE {quote_name(written)} ({columns}) USING parquet "
+        f"PARTITIONED BY ({', '.join(map(quote_name, keys))}) LOCATION {sql_string(folder)}"
+    )
+    try:
+        spark.sql(f"MSCK REPAIR TABLE {quote_name(written)}")
+        new = _partitions(spark, written)
+    finally:
+        drop_table(spark, written)  # external: its files stay
+    old = _partitions(spark, table)
+    for part in sorted(old | new):
+        location = sql_string(f"{folder}/{part}" if part in new else f"{folder}/_empty/{part}")
+        clause = f"PARTITION ({_partition_clause(part)})"
+        if part in old:
+            spark.sql(f"ALTER TABLE {quote_name(table)} {clause} SET LOCATION {location}")
+        else:
+            spark.sql(f"ALTER TABLE {quote_name(table)} ADD IF NOT EXISTS {clause} LOCATION {location}")
+    spark.catalog.refreshTable(table)
+
+
+def replace_rows(table: str, rows: DataFrame) -> None:
+    """Let ``table`` hold ``rows``, which may be computed from its present ones.
+
+    The rows are written to a new folder first, so a stop before the end leaves
+    the table as it is.  Then the table is pointed at the new folder: in one
+    catalog update, or for a partitioned table in one for each partition.  The
+    old files stay where they are, for readers still using them; removing them
+    later is left to the table's owner.  Raises ``TableChanged`` and keeps the
+    present rows if others write to the table meanwhile.
+    """
+    spark = rows.sparkSession
+    keys = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    folder = f"{table_location(spark, table).rstrip('/')}-versions/{unique_name('rows')}"
+    before = set(spark.table(table).inputFiles())
+    rows = align_to(rows, spark.table(table).schema)
+    if keys:
+        rows = rows.hint("rebalance", *(F.col(key) for key in keys))
+    rows.write.mode("errorifexists").partitionBy(*keys).parquet(folder)
+    spark.catalog.refreshTable(table)
+    if set(spark.table(table).inputFiles()) != before:
+        raise TableChanged(f"{table} changed while it was rewritten; it keeps its present files")
+    if keys:
+        _swap_partitions(spark, table, folder, keys)
+    else:
+        swap_location(spark, table, folder)
+
+
 def register_table(spark: SparkSession, table: str, location: str, format: str = "parquet") -> None:
     """Register existing files as a catalog table over their folder."""
     _ensure_database(spark, table)
