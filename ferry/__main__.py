@@ -10,6 +10,14 @@ cluster settings of the environment (``spark-defaults.conf``,
 Files given together must share one writer schema; repeat ``--group`` to
 load several groups of differing schemas in one run.
 
+Files of any schemas are loaded together with ``load``, and one country's
+records are taken from a table loaded earlier, or from an external store, with
+``extract``.  Options of a store, credentials among them, come from a JSON file:
+
+    python -m ferry load --table landing.person /landing
+    python -m ferry extract --table landing.person --country Peru --output /extracts/peru
+    python -m ferry extract --format jdbc --options-file store.json --output /extracts/indonesia
+
 Any report or extract job runs over a folder of tables with ``run``:
 
     python -m ferry run country_row_counts --tables /data/tables --output /reports/counts
@@ -25,6 +33,8 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from ferry.plans import extracts, loads, reports
+from ferry.plans.extract import listed_extract
+from ferry.sources.tables import read_table
 
 
 def _jobs() -> dict:
@@ -52,6 +62,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--records-output", help="folder for labelled text records of the matches")
     run.add_argument("--country", default="Indonesia")
     run.add_argument("--base-path", help="landing root, to take file ids from file_id=N folders")
+    load = sub.add_parser("load", help="load Avro files of any schemas into a table")
+    load.add_argument("paths", nargs="+", help="Avro files, folders or globs")
+    load.add_argument("--table", required=True, help="catalog table to append to, e.g. landing.person")
+    load.add_argument("--base-path", help="landing root, to take file ids from file_id=N folders")
+    out = sub.add_parser("extract", help="list and export a country's records without loading anything")
+    source = out.add_mutually_exclusive_group(required=True)
+    source.add_argument("--table", help="catalog table loaded earlier")
+    source.add_argument("--format", help="connector of an external store")
+    out.add_argument("--options-file", help="JSON file with the connector's options")
+    out.add_argument("--country", default="Indonesia")
+    out.add_argument("--output", required=True, help="folder for the single CSV file (overwritten)")
+    out.add_argument("--staging-database", default="default", help="where the matches are staged meanwhile")
     job = sub.add_parser("run", help="run a report or extract job over a folder of tables")
     job.add_argument("job", choices=sorted(_jobs()))
     job.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
@@ -69,6 +91,23 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps({"job": args.job, "output": args.output}))
         return 0
 
+    if args.command == "load":
+        spark = SparkSession.builder.appName("ferry-load").getOrCreate()
+        loaded = loads.load_mixed(spark, args.paths, args.table, base_path=args.base_path)
+        print(json.dumps({"rows_loaded": loaded.rows_loaded, "files_with_column": loaded.files_with_column}))
+        return 0
+
+    if args.command == "extract":
+        options = {}
+        if args.options_file:
+            with open(args.options_file) as file:
+                options = json.load(file)
+        spark = SparkSession.builder.appName("ferry-extract").getOrCreate()
+        source = read_table(spark, args.table, args.format, **options)
+        rows = listed_extract(spark, source, args.output, args.staging_database, args.country, print)
+        print(json.dumps({"rows_exported": rows}))
+        return 0
+
     groups = ([args.paths] if args.paths else []) + [g.split(",") for g in args.group]
     if not groups:
         parser.error("no input paths")

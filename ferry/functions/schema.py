@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,6 +121,49 @@ def check_append(
     return new_fields
 
 
+def common_type(a: T.DataType, b: T.DataType) -> T.DataType | None:
+    """The type that holds every value of both types unchanged, or None."""
+    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+        return merge_fields([a, b])
+    if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
+        element = common_type(a.elementType, b.elementType)
+        return element and T.ArrayType(element)
+    if isinstance(a, T.MapType) and isinstance(b, T.MapType):
+        key, value = common_type(a.keyType, b.keyType), common_type(a.valueType, b.valueType)
+        return key and value and T.MapType(key, value)
+    if isinstance(a, T.NullType) or is_lossless(a, b):
+        return b
+    return a if isinstance(b, T.NullType) or is_lossless(b, a) else None
+
+
+def merge_fields(schemas: Sequence[T.StructType]) -> T.StructType:
+    """One schema with every field of all; the order of ``schemas`` does not matter.
+
+    A field that is missing somewhere, or may be null, is nullable.  Fields come in order of
+    their place in a schema, then of their name.  Raises ``SchemaMismatch`` if
+    no type holds all values of a field.
+    """
+    places: dict[str, int] = {}
+    types: dict[str, list[T.DataType]] = {}
+    for schema in schemas:
+        for place, field in enumerate(schema.fields):
+            places[field.name] = max(place, places.get(field.name, 0))
+            if field.dataType not in types.setdefault(field.name, []):
+                types[field.name].append(field.dataType)
+    merged = []
+    for name in sorted(places, key=lambda name: (places[name], name)):
+        kinds = sorted(types[name], key=lambda kind: kind.simpleString())
+        # From narrow to wide, whatever order the schemas came in.
+        kinds.sort(key=lambda kind: sum(is_lossless(other, kind) for other in kinds))
+        kind: T.DataType | None = kinds[0]
+        for other in kinds[1:]:
+            kind = kind and common_type(kind, other)
+        if kind is None:
+            raise SchemaMismatch(f"column {name}: no type holds {' and '.join(k.simpleString() for k in kinds)}")
+        merged.append(T.StructField(name, kind))
+    return T.StructType(merged)
+
+
 def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     """``df`` with the columns of ``schema`` in its order; absent columns are null."""
     present = set(df.columns)

@@ -7,7 +7,7 @@ passes through the Spark driver; only counts and file names come back.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ferry.functions.schema import EXTRACT_COLUMNS, csv_safe
 from ferry.functions.text import folder_key, from_folder_key, render_records
 from ferry.operators.layout import spread_by_value
+from ferry.operators.select import select_where
 from ferry.sources.avro import write_avro
 from ferry.sources.export import part_files, write_csv, write_text_records
 from ferry.sources.tables import materialize, staging_table
@@ -61,6 +62,23 @@ def staged_extract(
     return StagedExtract(staged_rows, output)
 
 
+def listed_extract(
+    spark: SparkSession, source: DataFrame, output: str, database: str, country: str, show: Callable[[str], object]
+) -> int:
+    """Show one country's records as labelled text, export them as one CSV file, return their number.
+
+    ``source`` is only read.  The records are handed to ``show`` one partition
+    at a time, from a staging table that is dropped on success and on failure.
+    """
+    with staging_table(spark, database) as stage:
+        rows = materialize(select_where(source, EXTRACT_COLUMNS, {"country": country}), stage)
+        staged = spark.table(stage)
+        for record in render_records(staged, EXTRACT_COLUMNS).toLocalIterator():
+            show(record[0])
+        write_csv(staged, output, single_file=True, staged=True)
+    return rows
+
+
 def count_part_files(spark: SparkSession, output: str) -> int:
     return part_files(spark, output).count()
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferry.functions.schema import EXTRACT_COLUMNS, PERSON_COLUMNS
+from ferry.functions.schema import EXTRACT_COLUMNS, PERSON_COLUMNS, merge_fields
 from ferry.functions.text import render_records
 from ferry.operators import select
 from ferry.plans.repair import repair_files
@@ -157,6 +157,51 @@ def load_landing_folder(spark: SparkSession, root: str, table: str, reader_schem
     return load_table(read_landed(spark, root, reader_schema), table)
 
 
+@dataclass
+class MixedLoad:
+    rows_loaded: int
+    files_with_column: dict[str, int]
+
+
+def load_mixed(
+    spark: SparkSession, paths: Sequence[str], table: str, *, base_path: str | None = None
+) -> MixedLoad:
+    """Append Avro files of any writer schemas to ``table`` in one commit, keeping every column.
+
+    ``paths`` are files, folders or globs in any order.  The schemas are taken
+    from the files' headers and merged: the table gains every field of every
+    file, and a file without a field gives null there.  Where files disagree on a
+    type, the wider one holds if it keeps all values; else ``SchemaMismatch`` is
+    raised and the table stays as it is.  ``base_path`` adds the columns in
+    folder names below it, such as ``file_id=7``.
+
+    Returns the rows loaded and, per column, the files that have it.
+    """
+    files = [
+        row["path"]
+        for row in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths)).select("path").toLocalIterator()
+    ]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        schemas = list(pool.map(lambda path: read_avro(spark, path).schema, files))
+    groups: dict[str, list[str]] = {}
+    kinds: dict[str, T.StructType] = {}
+    columns: dict[str, int] = {}
+    for path, schema in zip(files, schemas):
+        groups.setdefault(schema.json(), []).append(path)
+        kinds[schema.json()] = schema
+        for name in schema.names:
+            columns[name] = columns.get(name, 0) + 1
+    merged = merge_fields(list(kinds.values()))
+    landed = None
+    for name in sorted(groups):
+        part = read_avro(spark, groups[name], base_path=base_path)
+        folders = [field for field in part.schema.fields if field.name not in kinds[name].names]
+        part = part.to(T.StructType([*merged.fields, *folders]))
+        landed = part if landed is None else landed.unionByName(part, allowMissingColumns=True)
+    rows = load_table(landed, table, allow_new_columns=True) if landed is not None else 0
+    return MixedLoad(rows, columns)
+
+
 # --- one load per file --------------------------------------------------------
 
 def _landing_root(files: Sequence[LandedFile]) -> str:
