@@ -108,20 +108,20 @@ def keep_one_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataF
     Of equal rows one stays, of rows that share only that doc_id the one with
     the smaller text digest.  Columns stay as they are.
     """
-    columns = [F.col(f"`{c}`") for c in docs.columns]
     found = near_duplicates(docs, shingle=shingle, max_bits=max_bits)
     row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
     counted = found.groupBy("component", row.alias("row")).agg(F.count("*").alias("rows"))
     first = counted.groupBy("component").agg(F.min("row").alias("first"))
     judged = counted.join(first, "component").select(
-        F.col("row.doc_id").alias("_key"),
-        F.col("row.text_hash").alias("_hash"),
+        F.col("row.doc_id").alias("key"),
+        F.col("row.text_hash").alias("hash"),
         F.col("row").eqNullSafe(F.col("first")).alias("stays"),
         "rows",
     )
     judged = stored(judged.where("NOT stays OR rows > 1"), "judged")
-    keyed = docs.withColumn("_text_hash", F.xxhash64(F.col("text").cast("string")))
-    same = keyed["doc_id"].eqNullSafe(F.col("_key")) & (keyed["_text_hash"] == F.col("_hash"))
+    text_hash = F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", text_hash)
+    same = F.col("doc_id").eqNullSafe(F.col("key")) & (F.col("text_hash") == F.col("hash"))
     single = keyed.join(judged, same, "left_anti")
     repeated = keyed.join(judged.where("stays"), same, "left_semi")
-    return single.unionByName(repeated.dropDuplicates(["doc_id", "_text_hash"])).select(*columns)
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text_hash"])).select("row.*")

@@ -174,21 +174,20 @@ def take_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int =
 
     Columns stay as they are; equal rows are told apart by their number only.
     """
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    keyed = docs.withColumn("_row", F.xxhash64(*columns))
-    sizes = keyed.select(F.col("_row").alias("key"), "source", word_count("text").alias("size"))
+    row_hash = F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)).alias("hash")
+    keyed = docs.select(F.struct("*").alias("row"), row_hash)
+    sizes = docs.select(row_hash.alias("key"), "source", word_count("text").alias("size"))
     taken = (
         mix(sizes, share, most, seed)
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list("copies"), asc=False).alias("_copies"))
-        .where(F.col("_copies")[0] > 0)
-        .withColumnRenamed("key", "_key")
+        .agg(F.sort_array(F.collect_list("copies"), asc=False).alias("copies"))
+        .where(F.col("copies")[0] > 0)
     )
-    nth = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    nth = F.row_number().over(Window.partitionBy("hash").orderBy("hash"))
+    copies = F.get("copies", F.col("nth") - 1).cast("int")
     return (
-        keyed.withColumn("_nth", nth)
-        .join(taken, F.col("_row") == F.col("_key"))
-        .withColumn("_copies", F.get("_copies", F.col("_nth") - 1).cast("int"))
-        .withColumn("_again", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
-        .select(*columns)
+        keyed.withColumn("nth", nth)
+        .join(taken, F.col("hash") == F.col("key"))
+        .select("row", F.explode(F.array_repeat(F.lit(1), copies)).alias("again"))
+        .select("row.*")
     )

@@ -55,10 +55,9 @@ WRITTEN = re.compile(
 )
 WRITTEN_SIGN = re.compile(r"[(\[{] ?at ?[)\]}]| dot ", re.IGNORECASE)
 # User names: marked by @ or an underscore, or any single word behind a label.
-HANDLE = re.compile(r"(?<![^\s=:\"'(])(?:@\w[\w.-]*\w|[^\W_]\w*_\w*[^\W_])")
+HANDLE = re.compile(r"(?<![^\s=:\"'(])(?:@\w[\w.-]*\w|[^\W_]\w*+)")
 LABELLED = re.compile(r"[^\W\d_][:=][ ]?([^\W\d_][\w.-]*\w)")
-CONTEXT_CHARS = 60
-CONTEXT = re.compile(r"(\S+)\s+(\S*)\s*\Z")
+LABEL_CHARS = 60  # what touches an identifier is a label up to this length, else data around it
 
 _PLACE = [StructField("start", IntegerType()), StructField("end", IntegerType())]
 SPANS_TYPE = ArrayType(StructType([StructField("kind", StringType()), *_PLACE]))
@@ -115,9 +114,23 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def pattern_before(text: str, start: int) -> str | None:
-    """The lexical pattern of a place: the two words in front of it, digits made equal."""
-    found = CONTEXT.search(text[max(0, start - CONTEXT_CHARS) : start])
-    return re.sub("[0-9]", "0", f"{found[1]} {found[2]}").lower() if found else None
+    """The lexical pattern of a place: the two words in front of it, digits made equal.
+
+    Places without a word in front, and those inside very long words, have none.
+    """
+    size = LABEL_CHARS
+    while True:
+        before = text[max(0, start - size) : start]
+        words = before.rsplit(None, 2)
+        if len(words) == 3 or size >= start:
+            break
+        if len(words) == 1 and len(words[0]) == len(before):
+            return None
+        size *= 8  # long words and long runs of blanks count whole
+    apart = before[-1:].isspace()
+    if len(words) < 2 and not (words and apart):
+        return None
+    return re.sub("[0-9]", "0", " ".join(words[-2:] if len(words) > 1 else [words[0], ""])).lower()
 
 
 def candidates(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
@@ -130,7 +143,10 @@ def candidates(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
         if len(m[0]) >= MIN_LENGTH and digits >= MIN_DIGITS or is_name and len(m[0]) >= MIN_DIGITS:
             yield m.span()
     if text.find("@", start, end) >= 0 or text.find("_", start, end) >= 0:
-        yield from (m.span() for m in HANDLE.finditer(text, start, end))
+        for m in HANDLE.finditer(text, start, end):
+            name = m[0].rstrip("_")
+            if name[0] == "@" or "_" in name:
+                yield m.start(), m.start() + len(name)
     yield from (m.span(1) for m in LABELLED.finditer(text, start, end))
 
 
@@ -165,7 +181,7 @@ _find = _find.asNondeterministic()
 
 
 def trusted_patterns(
-    found: DataFrame, rounds: int = 3, min_seeds: int = 3, min_confidence: float = 0.8
+    found: DataFrame, min_seeds: int = 3, min_confidence: float = 0.8
 ) -> DataFrame:
     """Patterns that introduce personal data almost only.
 
@@ -174,6 +190,7 @@ def trusted_patterns(
     that are trusted already, so no pattern lifts itself over the limit; a
     pattern's confidence is the mean score of its values, one doubtful value
     added.  At least ``min_seeds`` different seeds must stand behind a pattern.
+    Scores travel until no further pattern is trusted.
     """
     edges = found.groupBy("pattern", "value").agg(F.max(F.col("seed").isNotNull()).alias("is_seed"))
     edges = stored(edges, "mention-graph")
@@ -186,14 +203,18 @@ def trusted_patterns(
 
     is_trusted = (F.col("seeds") >= min_seeds) & (F.col("confidence") >= min_confidence)
     patterns = confidence(edges.withColumn("score", F.col("is_seed").cast("double")))
-    for _ in range(rounds):
-        trusted = patterns.where(is_trusted).select("pattern", "confidence")
-        linked = edges.join(trusted, "pattern", "left")
+    known = 0
+    while True:
+        trusted = stored(patterns.where(is_trusted), "trusted-patterns")
+        # Scores only rise, so patterns are only added.
+        if (now := trusted.count()) == known:
+            return trusted
+        known = now
+        linked = edges.join(trusted.select("pattern", "confidence"), "pattern", "left")
         values = linked.groupBy("value").agg(
             F.when(F.max("is_seed"), 1.0).otherwise(F.coalesce(F.max("confidence"), F.lit(0.0))).alias("score")
         )
         patterns = confidence(edges.join(values, "value"))
-    return patterns.where(is_trusted)
 
 
 def with_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -265,12 +286,13 @@ def redact(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     Rows and columns stay as they are, repeated rows included; ``n_chars``, if
     present, follows the new text.
     """
-    columns = docs.columns
     learned = with_personal_data(docs, key, text).where("size(learned) > 0")
-    learned = learned.select(F.col(key).alias("_key"), F.col("text_hash").alias("_hash"), "learned")
-    learned = learned.withColumnRenamed("learned", "_learned").dropDuplicates(["_key", "_hash"])
-    same = docs[key].eqNullSafe(F.col("_key")) & (F.xxhash64(docs[text]) == F.col("_hash"))
-    masked = docs.join(learned, same, "left").withColumn(text, _mask(docs[text], F.col("_learned")))
-    if "n_chars" in columns:
-        masked = masked.withColumn("n_chars", F.coalesce(F.length(text).cast("long"), "n_chars"))
-    return masked.select(*(F.col(f"`{c}`") for c in columns))
+    learned = learned.select(F.col(key).alias("key"), "text_hash", "learned").dropDuplicates(["key", "text_hash"])
+    rows = docs.select(F.struct("*").alias("row"))
+    own_text = F.col(f"row.`{text}`")
+    same = F.col(f"row.`{key}`").eqNullSafe(F.col("key")) & (F.xxhash64(own_text) == F.col("text_hash"))
+    masked = rows.join(learned, same, "left").select("row", _mask(own_text, F.col("learned")).alias("masked"))
+    changed = {text: F.col("masked")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.coalesce(F.length("masked").cast("long"), "row.n_chars")
+    return masked.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))

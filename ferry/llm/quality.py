@@ -28,13 +28,24 @@ ENTRY_MARK = re.compile(r"\s*(?:[|»›•·]|::|\s[>/]\s)\s*")
 ENTRY = re.compile(r"[^\W_][\w&'’-]*(?: [\w&'’-]+){0,2}")
 MENU_ENTRIES = 3  # as many entries in a line, or lines of one entry in a row, are a menu
 
-# Phrases of site furniture; a short line holding one is boilerplate.
+# Entries that site menus have and other lists do not.
+MENU_WORDS = re.compile(
+    r"(?:home|start|about(?: us)?|contact(?: us)?|(?:main )?menu|products|services|sitemap|search|login|log in"
+    r"|sign in|register|my account|basket|cart|checkout|faq|help|imprint|impressum|kontakt|startseite"
+    r"|accueil|inicio|contacto)",
+    re.IGNORECASE,
+)
+LONG_MENU = 50  # so many lines of one entry are a menu if they are most of a page
+
+# Phrases of site furniture.  A line is boilerplate if a third of its words are such
+# phrases, or if it is short and asks the reader to do something.
 BOILERPLATE = re.compile(
     r"\b(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|accept cookies"
     r"|click here|read more|sign up|log in|subscribe to|share this|back to top|javascript is disabled)\b",
     re.IGNORECASE,
 )
-BOILERPLATE_WORDS = 15  # longer lines are prose that mentions such a phrase
+REQUEST = re.compile(r"\W*(?:please )?(?:click here|read more|sign up|log in|subscribe to|share this)\b", re.IGNORECASE)
+REQUEST_WORDS = 15  # longer lines are prose
 
 MARK_RUN = re.compile(r"[^\w\s]{2}")
 # Calls and assignments: in code, doubled marks and bars are no decoration.
@@ -90,15 +101,18 @@ def menu_lines(lines: list[str]) -> set[int]:
     """Places of lines in menus with one entry a line; blank lines may lie between them.
 
     Entries begin with a capital, which tells them from code and from verse in
-    short lines.
+    short lines.  Ingredients, names and other lists look the same, so a menu
+    must have an entry that only menus have, or fill most of a long page.
     """
     found, run = set(), []
+    filled = sum(not line.isspace() and line != "" for line in lines)
     for at, line in enumerate([*lines, "."]):
         entry = line.strip()
         if entry[:1].isupper() and ENTRY.fullmatch(entry):
             run.append(at)
         elif entry:
-            if len(run) >= MENU_ENTRIES:
+            known = any(MENU_WORDS.fullmatch(lines[place].strip()) for place in run)
+            if len(run) >= (MENU_ENTRIES if known else max(LONG_MENU, filled / 2)):
                 found.update(run)
             run = []
     return found
@@ -111,7 +125,9 @@ def line_fails(line: str, words: list[bytes], may_repeat: bool) -> bool:
     menu = n >= 6 and 5 * sum(map(MENU_MARKS.__contains__, words)) >= n
     if (decoration or menu or is_menu(line)) and not CODE.search(line):
         return True
-    if n <= BOILERPLATE_WORDS and BOILERPLATE.search(line):
+    if 3 * sum(len(m[0].split()) for m in BOILERPLATE.finditer(line)) >= n:
+        return True
+    if n <= REQUEST_WORDS and REQUEST.match(line):
         return True
     return may_repeat and n >= 10 and 2 * repeated_words(words) > n
 
@@ -182,6 +198,7 @@ def with_quality(docs: DataFrame, text: str = "text", max_lost: float = 0.3) ->
 def keep_clean(docs: DataFrame, max_lost: float = 0.3) -> DataFrame:
     """The documents that pass, without their failing lines, in the columns they came with."""
     columns = docs.columns
-    kept = with_quality(docs, max_lost=max_lost).where("quality.kept")
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
+    kept = with_quality(rows, max_lost=max_lost).where("quality.kept")
     changed = {"text": F.col("quality.cleaned"), "n_chars": F.length("quality.cleaned").cast("long")}
-    return kept.select(*(changed.get(c, F.col(f"`{c}`")).alias(c) for c in columns))
+    return kept.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in columns))

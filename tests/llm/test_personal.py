@@ -1,9 +1,18 @@
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ferry.llm.personal import fixed_spans, luhn, redact, trusted_patterns, with_personal_data
+from ferry.llm.personal import (
+    fixed_spans,
+    luhn,
+    mentions,
+    pattern_before,
+    redact,
+    trusted_patterns,
+    with_personal_data,
+)
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -44,6 +53,33 @@ def test_long_runs_take_linear_time():
     assert fixed_spans("1.2.3." + "0" * 9_000) == [("ip", 0, 9_006)]
 
 
+def test_mentions_in_very_long_lines_take_linear_time():
+    million = 1_000_000
+    lines = ["a" + "_" * million, "id: " + "a_" * (million // 2), " " * million + "1234567", "1" + "." * million]
+    lines += ["key=12345678;" * (million // 13), "no " + "x" * million + " 1234567", "@" + "a-" * (million // 2)]
+    began = time.perf_counter()
+    for line in lines:
+        mentions(line, [])
+    assert time.perf_counter() - began < 20
+
+
+def test_pattern_is_the_whole_words_in_front():
+    long = "x" * 200
+    cases = {f"{long} no. ": f"{long} no.", "tel 12" + " " * 500: "tel 00", "Call: ": "call: ", "a b (": "b ("}
+    cases |= {"": None, "   ": None, "word": None, "a " + "y" * 61: None}
+    assert {text: pattern_before(text, len(text)) for text in cases} == cases
+
+
+def test_scores_travel_to_the_end(spark):
+    """Each pattern is only trusted once the three values that it shares with the one before it are."""
+    rows = [("p0", f"v{i}", "email") for i in range(100)]
+    for step in range(7):
+        rows += [(f"p{step}", f"seed-{step}-{i}", "phone") for i in range(16 if step else 0)]
+        rows += [(f"p{at}", f"shared-{step}-{i}", None) for at in (step, step + 1) for i in range(3)]
+    found = spark.createDataFrame(rows, "pattern string, value string, seed string")
+    assert {r.pattern for r in trusted_patterns(found).collect()} == {f"p{step}" for step in range(7)}
+
+
 def test_contexts_of_known_data_reveal_other_identifiers(spark):
     """Member numbers follow the words that precede made-up mail addresses elsewhere."""
     rows = [(i, f"please contact member: user{i}@mail.example today") for i in range(20)]

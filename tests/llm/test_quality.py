@@ -69,6 +69,19 @@ def test_prose_verse_and_code_stay():
         assert inspect(text).cleaned == text
 
 
+def test_lists_and_sentences_about_phrases_stay():
+    texts = [
+        "Mix these:\nFlour\nSugar\nButter\nEggs\nBake for an hour.",
+        "They visited:\nChile\nPeru\nCosta Rica\nNew Zealand",
+        "Smith said the privacy policy of the firm was unlawful.",
+        "Voters could sign up at the town hall until noon on the last Friday of the month.",
+    ]
+    for text in texts:
+        assert inspect(text).cleaned == text
+    for line in ("Read our privacy policy.", "Subscribe to our weekly letter for news from the harbour!"):
+        assert inspect(line).cleaned == ""
+
+
 def test_odd_rows(odd_docs):
     assert with_quality(odd_docs).count() == odd_docs.count()
     assert keep_clean(odd_docs).columns == odd_docs.columns
