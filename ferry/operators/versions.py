@@ -7,12 +7,13 @@ and the record position; exact repeats are the same record.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferry.functions.schema import PERSON_COLUMNS
+from ferry.functions.schema import LINEAGE_COLUMNS, PERSON_COLUMNS
 from ferry.operators.windows import DEFAULT_MAX_ROWS, max_before, next_value
 
 VERSION_ORDER = ("updated_at", "landed_at", "file_id", "record_pos")
@@ -56,6 +57,63 @@ def latest_snapshot(records: DataFrame, files: DataFrame, columns: Sequence[str]
     return latest_versions(with_landed_at(records, files), columns)
 
 
+PROFILE_COLUMNS = tuple(c for c in PERSON_COLUMNS if c not in LINEAGE_COLUMNS)
+
+
+def fullest_profiles(records: DataFrame, files: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
+    """Each person with every column from the newest record that has it.
+
+    Records of files written before a column existed thus do not hide what is known
+    from older records.  Empty texts and lists are values; nested values are taken whole.  Only
+    records of files in the landing log count.  One partial aggregate finds
+    all columns, so a person with many records costs one row per task.
+    """
+    landed = records.join(files.select("file_id", "landed_at"), "file_id").where(F.col("id").isNotNull())
+    newest = [
+        F.max_by(name, F.when(F.col(name).isNotNull(), version_key())).alias(f"newest_{name}")
+        for name in columns
+        if name != "id"
+    ]
+    found = landed.groupBy("id").agg(*newest)
+    return found.select(*(F.col(name if name == "id" else f"newest_{name}").alias(name) for name in columns))
+
+
+def extract_changes(records: DataFrame, files: DataFrame, country: str, cutoff: dt.datetime) -> DataFrame:
+    """What changed in a country's extract of current persons since ``cutoff``.
+
+    A person is in an extract if the newest of its records, among the files
+    landed by then, names exactly this country.  Persons that came, left or
+    changed their name give a row each: ``id``, ``change`` (added, removed or
+    changed), the names now, and the names in the old extract.  Both extracts
+    come from one partial aggregate over the records.
+    """
+    landed = records.join(files.select("file_id", "landed_at"), "file_id").where(F.col("id").isNotNull())
+    state = F.struct("country", "first_name", "last_name")
+    by_then = F.when(F.col("landed_at") <= F.lit(cutoff), version_key())
+    states = landed.groupBy("id").agg(
+        F.max_by(state, version_key()).alias("new"), F.max_by(state, by_then).alias("old")
+    )
+    here = lambda extract: F.coalesce(F.col(f"{extract}.country") == country, F.lit(False))
+    renamed = ~(
+        F.col("new.first_name").eqNullSafe(F.col("old.first_name"))
+        & F.col("new.last_name").eqNullSafe(F.col("old.last_name"))
+    )
+    change = (
+        F.when(here("new") & ~here("old"), "added")
+        .when(here("old") & ~here("new"), "removed")
+        .when(here("new") & here("old") & renamed, "changed")
+    )
+    name = lambda extract, column: F.when(here(extract), F.col(f"{extract}.{column}"))
+    return states.select(
+        "id",
+        change.alias("change"),
+        name("new", "first_name").alias("first_name"),
+        name("new", "last_name").alias("last_name"),
+        name("old", "first_name").alias("old_first_name"),
+        name("old", "last_name").alias("old_last_name"),
+    ).where("change IS NOT NULL")
+
+
 HISTORY_VALUES = ("first_name", "last_name", "country", "balance", "email")
 
 

@@ -439,6 +439,40 @@ FROM r LEFT JOIN c USING (country)
 """
 
 
+CHANGES_SINCE = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def country_extract_changes(
+    spark: SparkSession, tables_dir: str, country: str = COUNTRY, cutoff: dt.datetime = CHANGES_SINCE
+) -> DataFrame:
+    """Persons added to, removed from or renamed in a country's extract since the previous one."""
+    records, files = read_tables(spark, tables_dir, "person_records", "load_files")
+    changes = f"{work_database(spark)}.changes"
+    materialize(versions.extract_changes(records, files, country, cutoff), changes)
+    write_csv(spark.table(changes), run_folder(spark, "changes"), single_file=True, staged=True)
+    return spark.table(changes)
+
+
+COUNTRY_EXTRACT_CHANGES_SQL = """
+WITH landed AS (SELECT * FROM person_records JOIN load_files USING (file_id) WHERE id IS NOT NULL),
+new AS (
+  SELECT id, country, first_name, last_name FROM landed
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, landed_at DESC, file_id DESC,
+                                                      record_pos DESC) = 1),
+old AS (
+  SELECT id, country, first_name, last_name FROM landed WHERE landed_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, landed_at DESC, file_id DESC,
+                                                      record_pos DESC) = 1),
+n AS (SELECT * FROM new WHERE country = 'Indonesia'),
+o AS (SELECT * FROM old WHERE country = 'Indonesia')
+SELECT id, CASE WHEN o.country IS NULL THEN 'added' WHEN n.country IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       n.first_name, n.last_name, o.first_name AS old_first_name, o.last_name AS old_last_name
+FROM n FULL JOIN o USING (id)
+WHERE o.country IS NULL OR n.country IS NULL OR n.first_name IS DISTINCT FROM o.first_name
+   OR n.last_name IS DISTINCT FROM o.last_name
+"""
+
+
 HIGH_MARK_SCHEMA = "high_mark timestamp, recorded_at timestamp"
 
 

@@ -204,6 +204,26 @@ WHERE rn = 1
 """
 
 
+def person_complete_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's fullest profile: every field from the newest record that has it."""
+    records, files = read_tables(spark, tables_dir, "person_records", "load_files")
+    return versions.fullest_profiles(records, files)
+
+
+def _complete_profile_sql() -> str:
+    names = [name for name in versions.PROFILE_COLUMNS if name != "id"]
+    order = "updated_at DESC NULLS LAST, landed_at DESC, file_id DESC, record_pos DESC"
+    newest = (f"first({name} ORDER BY {order}) FILTER ({name} IS NOT NULL) AS {name}" for name in names)
+    return f"""
+SELECT id, {", ".join(newest).replace("ORDER BY updated_at", "ORDER BY r.updated_at")}
+FROM person_records r JOIN load_files f USING (file_id)
+WHERE id IS NOT NULL GROUP BY id
+"""
+
+
+PERSON_COMPLETE_PROFILE_SQL = _complete_profile_sql()
+
+
 def person_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each person with its validity interval (type-2 history)."""
     records, files = read_tables(spark, tables_dir, "person_records", "load_files")

@@ -16,6 +16,7 @@ CASES = [
     (reports.extract_request_dedup, reports.EXTRACT_REQUEST_DEDUP_SQL),
     (reports.exact_duplicate_drop, reports.EXACT_DUPLICATE_DROP_SQL),
     (reports.latest_person_snapshot, reports.LATEST_PERSON_SNAPSHOT_SQL),
+    (reports.person_complete_profile, reports.PERSON_COMPLETE_PROFILE_SQL),
     (reports.person_version_history, reports.PERSON_VERSION_HISTORY_SQL),
     (reports.late_version_report, reports.LATE_VERSION_REPORT_SQL),
     (reports.record_quarantine, reports.RECORD_QUARANTINE_SQL),
