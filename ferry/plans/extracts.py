@@ -31,7 +31,13 @@ from ferry.plans.extract import (
     small_side,
     staged_extract,
 )
-from ferry.plans.requests import audit_request_outputs, run_extract_requests
+from ferry.plans.requests import (
+    audit_request_outputs,
+    output_files,
+    read_request_outputs,
+    run_extract_requests,
+    with_forms,
+)
 from ferry.sources.avro import AVRO_FORMAT, read_avro, write_avro
 from ferry.sources.export import count_csv_records, read_csv, write_csv, write_text_records
 from ferry.sources.tables import (
@@ -439,6 +445,77 @@ FROM r LEFT JOIN c USING (country)
 """
 
 
+def _finished_requests(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, str]:
+    """Run the queue; return its records, the requests that have output of a form, and where."""
+    records, requests = read_tables(spark, tables_dir, "person_records", "extract_requests")
+    usable = requests.where(
+        F.col("output_format").isin("csv", "records", "avro")
+        & (F.size("columns") > 0)
+        & (F.size("columns") == F.size(F.array_distinct("columns")))
+    )
+    root = run_folder(spark, "requests")
+    report = run_extract_requests(spark, records, usable, root, work_database(spark))
+    done = usable.join(report.where("status = 'done'").select("request_id"), "request_id", "left_semi")
+    return records, done, root
+
+
+def extract_request_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record that the queued requests wrote, read back by each request's own form."""
+    records, done, root = _finished_requests(spark, tables_dir)
+    return read_request_outputs(spark, done, root, records.schema, f"{work_database(spark)}.outputs")
+
+
+def extract_request_grouped_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder of each queued request, written together with others of its form: records and files."""
+    records, done, root = _finished_requests(spark, tables_dir)
+    read = read_request_outputs(spark, done, root, records.schema, f"{work_database(spark)}.outputs")
+    counts = read.groupBy("request_id").agg(F.count("*").alias("n"))
+    return (
+        output_files(spark, with_forms(done), root)
+        .join(counts, "request_id", "left")
+        .select(
+            "request_id",
+            "form_id",
+            F.coalesce("n", F.lit(0)).alias("n_records"),
+            F.when(F.col("single_file"), F.col("n_files") == 1).alias("one_file"),
+        )
+    )
+
+
+_DONE_REQUESTS_SQL = """
+WITH done AS (
+  SELECT * FROM extract_requests
+  WHERE country IS NOT NULL AND len(columns) > 0 AND len(columns) = len(list_distinct(columns))
+    AND output_format IN ('csv', 'records', 'avro')
+    AND list_bool_and(list_transform(columns, lambda c: c IN (
+      'id','first_name','last_name','country','balance','email','birth_date','updated_at',
+      'address','tags','file_id','record_pos')))),
+blanks AS (SELECT string_agg(chr(CAST(i AS INTEGER)), '') AS b FROM range(1, 33) AS t(i))
+"""
+
+EXTRACT_REQUEST_GROUPED_WRITES_SQL = f"""{_DONE_REQUESTS_SQL}
+SELECT request_id, min(request_id) OVER (PARTITION BY columns, output_format, header, sep, single_file) AS form_id,
+       (SELECT count(*) FROM person_records p WHERE p.country = done.country) AS n_records,
+       CASE WHEN single_file THEN true END AS one_file
+FROM done
+"""
+
+
+def _request_outputs_sql() -> str:
+    columns = []
+    for field in PERSON_SCHEMA.fields:
+        value = f"p.{field.name}"
+        if isinstance(field.dataType, T.StringType):
+            value = f"nullif(trim({value}, b), '')"
+            value = f"CASE WHEN output_format = 'records' THEN nullif({value}, 'null') ELSE {value} END"
+        columns.append(f"CASE WHEN list_contains(columns, '{field.name}') THEN {value} END AS {field.name}")
+    return f"""{_DONE_REQUESTS_SQL}
+SELECT request_id, {", ".join(columns)} FROM done JOIN person_records p USING (country), blanks
+"""
+
+
+EXTRACT_REQUEST_OUTPUTS_SQL = _request_outputs_sql()
+
 CHANGES_SINCE = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 

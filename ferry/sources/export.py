@@ -82,6 +82,18 @@ def _marker_hits(df: DataFrame, marker: str) -> Column | None:
     return out
 
 
+def lone_field(df: DataFrame, name: str, options: dict[str, str] | None = None) -> Column:
+    """A field that is alone in its record, with nulls as empty text.
+
+    A row whose only field is null would be an empty line, which the writer
+    leaves out; a quoted empty field keeps the record.
+    """
+    only = F.col(f"`{name}`")
+    if not isinstance(df.schema[name].dataType, T.StringType):
+        only = F.when(only.isNotNull(), F.to_csv(F.struct(only), options))  # as the writer formats it
+    return F.coalesce(only, F.lit("")).alias(name)
+
+
 def write_csv(
     df: DataFrame,
     path: str,
@@ -114,12 +126,7 @@ def write_csv(
         options.update(lossless_options(null_marker))
         options.pop("multiLine")
     elif len(out.columns) == 1:
-        # A row whose only field is null would be an empty line, which the
-        # writer leaves out; a quoted empty field keeps the record.
-        only = F.col(f"`{out.columns[0]}`")
-        if not isinstance(out.schema[0].dataType, T.StringType):
-            only = F.when(only.isNotNull(), F.to_csv(F.struct(only)))  # as the writer formats it
-        out = out.select(F.coalesce(only, F.lit("")).alias(out.columns[0]))
+        out = out.select(lone_field(out, out.columns[0]))
     if single_file:
         out = out.coalesce(1) if staged else out.repartition(1)
     out.write.mode(mode).options(**options).csv(path)
