@@ -68,14 +68,28 @@ class Conversation:
     def __init__(self) -> None:
         self.roles: dict[object, str] = {}
         self.pieces: dict[object, list[str]] = {}
+        self.outdated: set[object] = set()
 
     def apply(self, event: str, message: object, role: str, text: str) -> None:
-        """A delta adds text, an edit replaces it, a regeneration starts the message over."""
+        """A delta adds text; a regeneration starts a message over; an edit replaces its text.
+
+        What followed an edited message answered its old text, so it is dropped
+        and stays away until it is regenerated or edited itself.
+        """
+        if event not in (DELTA, EDIT, REGENERATE):
+            raise ValueError(f"unknown event {event!r}")
         self.roles.setdefault(message, role)
         if event == DELTA:
-            self.pieces.setdefault(message, []).append(text)
-        else:
-            self.pieces[message] = [text]
+            if message not in self.outdated:
+                self.pieces.setdefault(message, []).append(text)
+            return
+        if event == EDIT and message in self.pieces:
+            began = list(self.pieces)
+            for later in began[began.index(message) + 1 :]:
+                del self.pieces[later]
+                self.outdated.add(later)
+        self.outdated.discard(message)
+        self.pieces[message] = [text]
 
     def messages(self) -> list[tuple[str, str]]:
         """Final messages in the order in which they began."""
@@ -110,7 +124,8 @@ def format_conversations(events: DataFrame) -> DataFrame:
 
     ``events`` needs ``conversation``, ``sequence``, ``event`` (delta, edit or
     regenerate), ``message``, ``role`` and ``text``; other columns are ignored.
-    Null roles and texts are empty, a null event is a delta, null keys form one
+    Other events fail the job.  An edit drops the messages after it until they
+    are regenerated.  Null roles and texts are empty, a null event is a delta, null keys form one
     conversation, events of equal sequence follow message, event and text.  The
     result has the conversation, ``n_messages``, ``formatted`` and
     ``learn_from`` (the places of assistant texts).  An event log is read in

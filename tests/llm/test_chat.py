@@ -1,7 +1,8 @@
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ferry.llm.chat import format_conversations, parse, render, unescape, with_turns
+from ferry.llm.chat import Conversation, format_conversations, parse, render, unescape, with_turns
 
 TEXT = st.text(alphabet="a\\<>/ \nturn|é", max_size=30)
 
@@ -36,3 +37,18 @@ def test_events_fold_into_final_messages(spark):
     }
     assert found["c1"].learned == "Yes" and found["c2"].learned == ""
     assert format_conversations(events.limit(0)).count() == 0
+
+
+def test_an_edit_drops_outdated_answers():
+    """Made-up turns: the question changes, its old answer goes, a new one may come."""
+    log = Conversation()
+    for event in [("delta", 1, "user", "2+2?"), ("delta", 2, "assistant", "4"), ("delta", 3, "user", "Thanks")]:
+        log.apply(*event)
+    log.apply("edit", 1, "user", "3+3?")
+    log.apply("delta", 2, "assistant", "!")  # the old answer still streams
+    assert log.messages() == [("user", "3+3?")]
+    log.apply("regenerate", 2, "assistant", "")
+    log.apply("delta", 2, "assistant", "6")
+    assert log.messages() == [("user", "3+3?"), ("assistant", "6")]
+    with pytest.raises(ValueError, match="rename"):
+        log.apply("rename", 1, "user", "x")
