@@ -564,7 +564,8 @@ def incremental_extract(
 ) -> DataFrame:
     """Matches of files landed after the last recorded high mark, exported as one CSV file.
 
-    The new high mark (the latest landing time seen) is recorded only after
+    The new high mark (the latest landing time) is read before the export, so
+    files logged meanwhile are left for the next run, and recorded only after
     the export succeeded, so a failed run is simply repeated.
     """
     mark = default_mark
@@ -572,6 +573,8 @@ def incremental_extract(
         last = spark.table(state_table).agg(F.max("high_mark")).first()[0]
         mark = last or default_mark
     new_files = files.where(F.col("landed_at") > F.lit(mark)).select("file_id", "landed_at")
+    high = new_files.agg(F.max("landed_at")).first()[0]
+    new_files = new_files.where(F.col("landed_at") <= F.lit(high))
     matches = (
         records.where(F.col("country") == F.lit(country))
         .join(new_files, "file_id")
@@ -581,7 +584,6 @@ def incremental_extract(
     stage = f"{database}.{unique_name('incremental')}"
     materialize(matches, stage)
     write_csv(spark.table(stage), output, single_file=True, staged=True)
-    high = new_files.agg(F.max("landed_at")).first()[0]
     if high is not None:
         load_table(
             spark.createDataFrame([(high, dt.datetime.now(dt.timezone.utc))], HIGH_MARK_SCHEMA),
