@@ -7,6 +7,7 @@ import pytest
 
 from ferry.functions.schema import PERSON_SCHEMA
 from ferry.sources.avro import write_avro
+from ferry.sources.tables import load_table
 from ferry.streaming import landing as streams
 from ferry.workspace import run_folder, work_database
 
@@ -143,3 +144,32 @@ def test_daily_changes_stopped_midway_and_restarted(spark, landing):
     got = {r.day_start: (r.n_changes, r.n_ids) for r in streams.finish_daily_changes(spark, table).collect()}
     assert got == EXPECTED_DAYS
 
+
+
+def test_files_may_land_and_be_logged_while_a_stream_runs(spark, landing):
+    """The second file lands later but was changed earlier; both persons' times tie in updated_at."""
+    root, log = run_folder(spark, "running"), f"{work_database(spark)}.landing_log"
+    table = f"{work_database(spark)}.current"
+    columns = ["id", "first_name", "country", "updated_at", "file_id", "record_pos"]
+
+    def land(file_id, day, name):
+        entry = spark.createDataFrame([(file_id, D(2026, 1, day))], "file_id bigint, landed_at timestamp")
+        load_table(entry, log)
+        row = [(1, name, "Peru", D(2026, 1, 1), 0)]
+        schema = "id bigint, first_name string, country string, updated_at timestamp, record_pos bigint"
+        write_avro(spark.createDataFrame(row, schema).coalesce(1), f"{root}/file_id={file_id}", avro_schema_json=READER)
+
+    land(9, 10, "first")
+    source = streams.landing_stream(spark, root, READER)
+    every = {"processingTime": "200 milliseconds"}
+    query = streams.latest_person_stream(source, log, table, run_folder(spark, "ck"), columns, every)
+    try:
+        query.processAllAvailable()
+        assert [r.first_name for r in spark.table(table).collect()] == ["first"]
+        land(3, 12, "landed later")  # a smaller file id: only the log tells that it is newer
+        land(2, 11, "between")
+        query.processAllAvailable()
+        spark.catalog.refreshTable(table)
+        assert [r.first_name for r in spark.table(table).collect()] == ["landed later"]
+    finally:
+        query.stop()
