@@ -63,14 +63,17 @@ def schema_gaps(files: DataFrame, fields: DataFrame) -> DataFrame:
     The current schema is the greatest version in ``fields``.  The gap of each
     version is worked out on the schema definitions alone (one row per field
     and version, a small fixed table) and then joined to the files by
-    version, so the files are never paired with fields they do not miss.
+    version, so the files are never paired with fields they do not miss.  A
+    version without definitions has no field, so its files lack them all.
     """
     whole = Window.partitionBy()
-    defs = fields.select(
+    named = fields.select("schema_version", "field_name", "default_json")
+    used = files.select("schema_version").distinct()
+    defs = named.unionByName(used, allowMissingColumns=True).select(
         "schema_version",
         "field_name",
         "default_json",
-        F.max("schema_version").over(whole).alias("current_version"),
+        F.max(F.when(F.col("field_name").isNotNull(), F.col("schema_version"))).over(whole).alias("current_version"),
         F.collect_set("schema_version").over(whole).alias("all_versions"),
     )
     current_fields = (
@@ -83,7 +86,7 @@ def schema_gaps(files: DataFrame, fields: DataFrame) -> DataFrame:
             F.max(F.when(F.col("schema_version") == F.col("current_version"), 1)).alias("in_current"),
             F.first("all_versions").alias("all_versions"),
         )
-        .where(F.col("in_current") == 1)
+        .where((F.col("in_current") == 1) & F.col("field_name").isNotNull())
     )
     gaps = current_fields.select(
         F.explode(F.array_except("all_versions", "versions_having")).alias("schema_version"),

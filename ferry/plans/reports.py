@@ -155,8 +155,7 @@ WITH cur AS (
 )
 SELECT f.file_id, f.schema_version, c.field_name AS missing_field, c.default_json AS field_default
 FROM load_files f, cur c
-WHERE f.schema_version IN (SELECT schema_version FROM schema_fields)
-  AND NOT EXISTS (SELECT 1 FROM schema_fields s
+WHERE NOT EXISTS (SELECT 1 FROM schema_fields s
                   WHERE s.schema_version = f.schema_version AND s.field_name = c.field_name)
 """
 

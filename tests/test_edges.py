@@ -238,3 +238,14 @@ def test_country_audit_suggests_canonical_names(spark):
         "": (1, None),
         None: (1, None),
     }
+
+
+def test_files_of_an_undefined_version_lack_every_field(spark):
+    from ferry.operators.quality import schema_gaps
+
+    fields = spark.createDataFrame(
+        [(1, "id", None), (2, "id", None), (2, "email", "null")], "schema_version int, field_name string, default_json string"
+    )
+    files = spark.createDataFrame([(10, 1), (11, 2), (12, 7)], "file_id long, schema_version int")
+    gaps = {(r.file_id, r.missing_field) for r in schema_gaps(files, fields).collect()}
+    assert gaps == {(10, "email"), (12, "id"), (12, "email")}
