@@ -8,8 +8,10 @@ meets is compared exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,29 +22,47 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from ferry.llm.components import components
 from ferry.workspace import stored
 
-# A pair at cosine 0.95 shares a step with probability 0.87 and so meets in at
-# least one table with probability 0.999; closer pairs meet more surely.
-# Unrelated vectors share a bucket of one table once in two million pairs.
-TABLES, PROJECTIONS, WIDTH, SEED = 100, 20, 2.0, 11
+WIDTH, SEED = 2.0, 11
+# A pair at cosine 0.95 shares a step of width 2 with probability 0.87, unrelated
+# vectors with 0.49.
+CLOSE, CHANCE = 0.87, 0.49
 # The low bits of a bucket hold the number of its table.
-TABLE_BITS = 255
+TABLE_BITS = 4095
 # Buckets above this size are compared in blocks by several tasks.
 BLOCK_ROWS = 2_000
-HASHED_AT_ONCE = 1_000
+PROJECTED_AT_ONCE = 2_000_000
 
 FOUND = StructType(
     [StructField("node", LongType()), StructField("root", LongType()), StructField("links", LongType())]
 )
 
 
+class Tables(NamedTuple):
+    """How many tables there are, and how many projections each has."""
+
+    number: int = 100
+    projections: int = 20
+
+
+def tables_for(rows: int) -> Tables:
+    """Tables that find a pair at cosine 0.95 with probability 0.998, whatever the number of rows.
+
+    More rows need more projections, or the chance meetings of each row would grow with the
+    table; more projections need more tables, or close pairs would be missed.
+    """
+    more = max(0, math.ceil(math.log(max(rows, 1) / 60_000) / math.log(CLOSE / CHANCE)))
+    return Tables(math.ceil(Tables().number / CLOSE**more), Tables().projections + more)
+
+
 @lru_cache(maxsize=4)
-def _projections(width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _projections(width: int, tables: Tables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Directions, offsets and hash factors for vectors of one width."""
     rng = np.random.default_rng([SEED, width])
+    steps = tables.number * tables.projections
     return (
-        rng.standard_normal((width, TABLES * PROJECTIONS)),
-        rng.uniform(0, WIDTH, TABLES * PROJECTIONS),
-        rng.integers(1, 1 << 62, PROJECTIONS, dtype=np.int64) * 2 + 1,
+        rng.standard_normal((width, steps)),
+        rng.uniform(0, WIDTH, steps),
+        rng.integers(1, 1 << 62, tables.projections, dtype=np.int64) * 2 + 1,
     )
 
 
@@ -53,28 +73,34 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def bucket_keys(vectors: np.ndarray, tables: int = TABLES) -> np.ndarray:
-    """The buckets of unit vectors in the first ``tables`` tables, one column each."""
-    directions, offsets, mix = _projections(vectors.shape[1])
-    used = tables * PROJECTIONS
+def bucket_keys(vectors: np.ndarray, tables: Tables, first: int | None = None) -> np.ndarray:
+    """The buckets of unit vectors in all tables, or the ``first`` ones, one column each."""
+    directions, offsets, mix = _projections(vectors.shape[1], tables)
+    number = tables.number if first is None else first
+    used = number * tables.projections
     steps = np.floor((vectors @ directions[:, :used] + offsets[:used]) / WIDTH).astype(np.int64)
-    mixed = (steps.reshape(-1, tables, PROJECTIONS) * mix).sum(2)
-    return mixed & ~TABLE_BITS | np.arange(tables)
+    mixed = (steps.reshape(-1, number, tables.projections) * mix).sum(2)
+    return mixed & ~TABLE_BITS | np.arange(number)
+
+
+def _buckets(tables: Tables):
+    at_once = max(1, PROJECTED_AT_ONCE // (tables.number * tables.projections))
 
+    @F.pandas_udf(ArrayType(LongType()))
+    def buckets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for vectors in batches:
+            keys = np.empty(len(vectors), object)
+            for at in vectors.groupby(vectors.map(len)).indices.values():
+                for part in np.split(at, range(at_once, len(at), at_once)):
+                    for i, row in zip(part, bucket_keys(unit(np.stack(vectors.to_numpy()[part])), tables)):
+                        keys[i] = row
+            yield pd.Series(keys)
 
-@F.pandas_udf(ArrayType(LongType()))
-def _buckets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for vectors in batches:
-        keys = np.empty(len(vectors), object)
-        for at in vectors.groupby(vectors.map(len)).indices.values():
-            for part in np.split(at, range(HASHED_AT_ONCE, len(at), HASHED_AT_ONCE)):
-                for i, row in zip(part, bucket_keys(unit(np.stack(vectors.to_numpy()[part])))):
-                    keys[i] = row
-        yield pd.Series(keys)
+    return buckets
 
 
 def new_links(
-    vectors: np.ndarray, table: int, cut: int, threshold: float
+    vectors: np.ndarray, tables: Tables, table: int, cut: int, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows at ``threshold`` or above that met in no earlier table.
 
@@ -86,7 +112,7 @@ def new_links(
     if len(i) and table:
         linked, places = np.unique(np.concatenate([i, j]), return_inverse=True)
         a, b = places.reshape(2, -1)
-        for keys in bucket_keys(vectors[linked], table).T:
+        for keys in bucket_keys(vectors[linked], tables, table).T:
             new = keys[a] != keys[b]
             i, j, a, b = i[new], j[new], a[new], b[new]
     return i, j
@@ -111,7 +137,7 @@ def summed_links(i: np.ndarray, j: np.ndarray, nodes: np.ndarray, copies: np.nda
 BLOCK = ["bucket", "width", "low", "high"]
 
 
-def _compare_blocks(threshold: float):
+def _compare_blocks(tables: Tables, threshold: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows sorted by block; the last block of a batch may go on in the next."""
         rest = None
@@ -133,7 +159,7 @@ def _compare_blocks(threshold: float):
             if end - begin < 2 or low != high and cut in (0, end - begin):
                 continue
             block = unit(np.stack(vectors[begin:end]))
-            i, j = new_links(block, int(bucket & TABLE_BITS), cut, threshold)
+            i, j = new_links(block, tables, int(bucket & TABLE_BITS), cut, threshold)
             if len(i):
                 yield summed_links(i, j, nodes[begin:end], copies[begin:end])
 
@@ -163,7 +189,8 @@ def near_duplicates(
         .groupBy("node")
         .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
     )
-    hashed = stored(classes.withColumn("keys", _buckets("vector")), "vector-buckets")
+    tables = tables_for(rows.count())
+    hashed = stored(classes.withColumn("keys", _buckets(tables)("vector")), "vector-buckets")
     listed = hashed.select("node", F.explode("keys").alias("bucket"))
     sizes = listed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     # Only rows that meet another take their vector along.
@@ -186,7 +213,7 @@ def near_duplicates(
     found = (
         blocks.repartition(*BLOCK)
         .sortWithinPartitions(*BLOCK, "side")
-        .mapInPandas(_compare_blocks(threshold), FOUND)
+        .mapInPandas(_compare_blocks(tables, threshold), FOUND)
     )
     found = stored(found, "vector-links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
