@@ -106,9 +106,10 @@ def rise(nodes: DataFrame, height: int) -> list[DataFrame]:
 
 
 def descend(levels: list[DataFrame], top: DataFrame, height: int) -> DataFrame:
-    """What lies beside the path from each node of the lowest but one level to the root.
+    """What lies beside the path to the root from each node of the first of ``levels``.
 
-    ``top`` says this of the highest level; each step down adds the siblings within a block.
+    ``top`` says this of the level above the last one; each step down adds the
+    siblings within a block.
     """
 
     def place(nodes: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
