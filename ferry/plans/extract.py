@@ -18,8 +18,7 @@ from ferry.functions.schema import EXTRACT_COLUMNS, csv_safe
 from ferry.functions.text import folder_key, from_folder_key, render_records
 from ferry.operators.layout import spread_by_value
 from ferry.operators.select import select_where
-from ferry.sources.avro import write_avro
-from ferry.sources.export import part_files, write_csv, write_text_records
+from ferry.sources.export import part_files, write_csv
 from ferry.sources.tables import materialize, staging_table
 
 log = logging.getLogger(__name__)
@@ -129,27 +128,3 @@ def read_by_folder_key(
         .csv(output)
     )
     return parsed.withColumn(key, from_folder_key(F.col(key)))
-
-
-def write_extract(
-    df: DataFrame,
-    output: str,
-    output_format: str,
-    *,
-    header: bool = True,
-    sep: str = ",",
-    single_file: bool = False,
-    staged: bool = False,
-) -> None:
-    """Write an extract as ``csv``, ``records`` (labelled text) or ``avro`` (snappy)."""
-    if output_format == "csv":
-        write_csv(df, output, header=header, sep=sep, single_file=single_file, staged=staged)
-    elif output_format == "records":
-        write_text_records(render_records(df, df.columns), output, single_file=single_file)
-    elif output_format == "avro":
-        out = df
-        if single_file:
-            out = out.coalesce(1) if staged else out.repartition(1)
-        write_avro(out, output, compression="snappy", mode="overwrite")
-    else:
-        raise ValueError(f"unknown output format {output_format!r}")

@@ -462,13 +462,13 @@ def _finished_requests(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 def extract_request_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record that the queued requests wrote, read back by each request's own form."""
     records, done, root = _finished_requests(spark, tables_dir)
-    return read_request_outputs(spark, done, root, records.schema, f"{work_database(spark)}.outputs")
+    return read_request_outputs(spark, done, root, records.schema, run_folder(spark, "outputs"))
 
 
 def extract_request_grouped_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The folder of each queued request, written together with others of its form: records and files."""
     records, done, root = _finished_requests(spark, tables_dir)
-    read = read_request_outputs(spark, done, root, records.schema, f"{work_database(spark)}.outputs")
+    read = read_request_outputs(spark, done, root, records.schema, run_folder(spark, "outputs"))
     counts = read.groupBy("request_id").agg(F.count("*").alias("n"))
     return (
         output_files(spark, with_forms(done), root)
