@@ -36,6 +36,7 @@ from ferry.plans.requests import (
     output_files,
     read_request_outputs,
     run_extract_requests,
+    well_formed,
     with_forms,
 )
 from ferry.sources.avro import AVRO_FORMAT, read_avro, write_avro
@@ -448,11 +449,7 @@ FROM r LEFT JOIN c USING (country)
 def _finished_requests(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, str]:
     """Run the queue; return its records, the requests that have output of a form, and where."""
     records, requests = read_tables(spark, tables_dir, "person_records", "extract_requests")
-    usable = requests.where(
-        F.col("output_format").isin("csv", "records", "avro")
-        & (F.size("columns") > 0)
-        & (F.size("columns") == F.size(F.array_distinct("columns")))
-    )
+    usable = well_formed(requests)
     root = run_folder(spark, "requests")
     report = run_extract_requests(spark, records, usable, root, work_database(spark))
     done = usable.join(report.where("status = 'done'").select("request_id"), "request_id", "left_semi")

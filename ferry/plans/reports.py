@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.operators import approx, profile, quality, versions
+from ferry.operators.disclosures import disclosures
+from ferry.operators.movements import country_movements
+from ferry.plans.requests import request_status, well_formed
 from ferry.sources.tables import load_table, materialize, read_tables
 from ferry.workspace import work_database
 
@@ -266,6 +269,58 @@ FROM s WHERE updated_at < newest_seen
 """
 
 
+def country_movement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons of each country over time, with those who arrived and left on each date."""
+    records, files = read_tables(spark, tables_dir, "person_records", "load_files")
+    return country_movements(records, files)
+
+
+COUNTRY_MOVEMENT_HISTORY_SQL = """
+WITH newest AS (
+  SELECT id, CAST(timezone('UTC', updated_at) AS DATE) AS change_date, country
+  FROM person_records JOIN load_files USING (file_id)
+  WHERE id IS NOT NULL AND updated_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, change_date
+                             ORDER BY updated_at DESC, landed_at DESC, file_id DESC, record_pos DESC) = 1),
+steps AS (
+  SELECT *, lag(country) OVER w AS old_country, row_number() OVER w AS step
+  FROM newest WINDOW w AS (PARTITION BY id ORDER BY change_date)),
+moves AS (
+  SELECT change_date, country, 1 AS arrived, 0 AS departed FROM steps
+  WHERE step = 1 OR country IS DISTINCT FROM old_country
+  UNION ALL
+  SELECT change_date, old_country, 0, 1 FROM steps WHERE step > 1 AND country IS DISTINCT FROM old_country)
+SELECT change_date, country, CAST(sum(arrived) AS BIGINT) AS n_arrived, CAST(sum(departed) AS BIGINT) AS n_left,
+       CAST(sum(sum(arrived) - sum(departed)) OVER (PARTITION BY country ORDER BY change_date) AS BIGINT) AS n_persons
+FROM moves GROUP BY change_date, country
+"""
+
+
+def person_disclosure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often, when and with which columns each person's data was sent out in extracts."""
+    records, files, requests = read_tables(spark, tables_dir, "person_records", "load_files", "extract_requests")
+    answered = request_status(well_formed(requests), records.columns).where("status = 'done'")
+    return disclosures(records, files, answered)
+
+
+PERSON_DISCLOSURE_REPORT_SQL = """
+WITH done AS (
+  SELECT * FROM extract_requests
+  WHERE country IS NOT NULL AND len(columns) > 0 AND len(columns) = len(list_distinct(columns))
+    AND output_format IN ('csv', 'records', 'avro')
+    AND list_bool_and(list_transform(columns, lambda c: c IN (
+      'id','first_name','last_name','country','balance','email','birth_date','updated_at',
+      'address','tags','file_id','record_pos')))),
+sent AS (
+  SELECT DISTINCT id, request_id, requested_at, columns
+  FROM person_records JOIN load_files USING (file_id) JOIN done USING (country)
+  WHERE id IS NOT NULL AND landed_at <= requested_at)
+SELECT id, count(*) AS n_extracts, min(requested_at) AS first_sent_at, max(requested_at) AS last_sent_at,
+       list_sort(list_distinct(flatten(list(columns)))) AS columns_sent
+FROM sent GROUP BY id
+"""
+
+
 def quarantine_records(records: DataFrame, table: str, quarantine_table: str) -> DataFrame:
     """Load records with a usable person id; write the others, once each, with a reason.
 

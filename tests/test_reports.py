@@ -19,6 +19,8 @@ CASES = [
     (reports.person_complete_profile, reports.PERSON_COMPLETE_PROFILE_SQL),
     (reports.person_version_history, reports.PERSON_VERSION_HISTORY_SQL),
     (reports.late_version_report, reports.LATE_VERSION_REPORT_SQL),
+    (reports.country_movement_history, reports.COUNTRY_MOVEMENT_HISTORY_SQL),
+    (reports.person_disclosure_report, reports.PERSON_DISCLOSURE_REPORT_SQL),
     (reports.record_quarantine, reports.RECORD_QUARANTINE_SQL),
     (reports.approx_frequent_last_names, reports.FREQUENT_LAST_NAMES_SQL),
 ]
