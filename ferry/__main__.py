@@ -18,6 +18,12 @@ records are taken from a table loaded earlier, or from an external store, with
     python -m ferry extract --table landing.person --country Peru --output /extracts/peru
     python -m ferry extract --format jdbc --options-file store.json --output /extracts/indonesia
 
+The daily run loads what landed by the end of a UTC date and writes the
+extracts requested on it; dates can be run again, and missed files are loaded as well:
+
+    python -m ferry daily --date 2026-03-14 --landing /landing --files /logs/load_files \\
+        --requests /logs/extract_requests --table landing.person --output /extracts
+
 Any report or extract job runs over a folder of tables with ``run``:
 
     python -m ferry run country_row_counts --tables /data/tables --output /reports/counts
@@ -26,6 +32,7 @@ Any report or extract job runs over a folder of tables with ``run``:
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import json
 import sys
@@ -33,7 +40,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from ferry.plans import extracts, loads, reports
+from ferry.plans.daily import run_day
 from ferry.plans.extract import listed_extract
+from ferry.sources.landing import with_locations
 from ferry.sources.tables import read_table
 
 
@@ -74,6 +83,15 @@ def main(argv: list[str] | None = None) -> int:
     out.add_argument("--country", default="Indonesia")
     out.add_argument("--output", required=True, help="folder for the single CSV file (overwritten)")
     out.add_argument("--staging-database", default="default", help="where the matches are staged meanwhile")
+    day = sub.add_parser("daily", help="load a date's files, then write the extracts requested on it")
+    day.add_argument("--date", required=True, type=dt.date.fromisoformat, help="UTC date, e.g. 2026-03-14")
+    day.add_argument("--landing", required=True, help="landing root with a folder file_id=N for each file")
+    day.add_argument("--files", required=True, help="Parquet folder of the landing log")
+    day.add_argument("--requests", required=True, help="Parquet folder of the extract requests")
+    day.add_argument("--table", required=True, help="catalog table to append to, e.g. landing.person")
+    day.add_argument("--output", required=True, help="folder below which each request has its output path")
+    day.add_argument("--reader-schema", help="file with the Avro schema to read all files with")
+    day.add_argument("--staging-database", default="default", help="where requested records are staged meanwhile")
     job = sub.add_parser("run", help="run a report or extract job over a folder of tables")
     job.add_argument("job", choices=sorted(_jobs()))
     job.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
@@ -108,6 +126,19 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps({"rows_exported": rows}))
         return 0
 
+    if args.command == "daily":
+        schema = None
+        if args.reader_schema:
+            with open(args.reader_schema) as file:
+                schema = file.read()
+        spark = SparkSession.builder.appName("ferry-daily").getOrCreate()
+        files = with_locations(spark.read.parquet(args.files), args.landing)
+        requests = spark.read.parquet(args.requests)
+        report = run_day(args.date, files, requests, args.table, args.output, args.staging_database, schema)
+        written = report.selectExpr("count(*) AS requests", "coalesce(sum(n_rows), 0) AS rows_exported").first()
+        print(json.dumps({"date": str(args.date), **written.asDict()}))
+        return 0
+
     groups = ([args.paths] if args.paths else []) + [g.split(",") for g in args.group]
     if not groups:
         parser.error("no input paths")

@@ -41,7 +41,8 @@ def _ensure_database(spark: SparkSession, table: str) -> None:
         create_database(spark, ".".join(parts[:-1]))
 
 
-def _write_counted(df: DataFrame, write) -> int:
+def write_counted(df: DataFrame, write) -> int:
+    """Write ``df`` by calling ``write`` with it; return the rows that were written."""
     observation = Observation(unique_name("rows"))
     write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
     return int(observation.get["rows"])
@@ -74,7 +75,7 @@ def load_table(
         add_columns(spark, table, new_fields)
         table_schema = spark.table(table).schema
     aligned = align_to(df, table_schema)
-    return _write_counted(aligned, lambda d: d.write.insertInto(table))
+    return write_counted(aligned, lambda d: d.write.insertInto(table))
 
 
 def add_columns(spark: SparkSession, table: str, fields: Sequence[T.StructField]) -> None:
@@ -87,7 +88,7 @@ def add_columns(spark: SparkSession, table: str, fields: Sequence[T.StructField]
 def materialize(df: DataFrame, table: str) -> int:
     """Store a query result in a new table, failing if the name is taken; return its rows."""
     _ensure_database(df.sparkSession, table)
-    return _write_counted(df, lambda d: d.write.mode("errorifexists").saveAsTable(table))
+    return write_counted(df, lambda d: d.write.mode("errorifexists").saveAsTable(table))
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
