@@ -1,9 +1,9 @@
 """Web archives (WARC 1.1): write pages, repeated payloads as references, and read records back.
 
-``write_archive`` uses Spark's own text writer, so archives land wherever Spark
-can write.  ``WarcSource`` is a Spark data source: files become partitions,
-conditions on record headers reach the reader, and it steps over the payloads
-of records that fail them.
+``WarcSource`` is a Spark data source for both.  Every record is compressed on its
+own, as archive tools expect, and says how long it is.  When reading, files become
+partitions, conditions on record headers reach the reader, and payloads of
+records that fail them are skipped without being decompressed.
 """
 
 from __future__ import annotations
@@ -11,20 +11,26 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import struct
+import uuid
+import zlib
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyarrow import fs
+from pyarrow import RecordBatch, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceArrowWriter,
     DataSourceReader,
     EqualTo,
     Filter,
     In,
     InputPartition,
     IsNotNull,
+    WriterCommitMessage,
 )
 
 from ferry.workspace import stored
@@ -118,9 +124,78 @@ def write_archive(
         F.lit(CRLF),
         block,
     )
-    page.select(record.alias("value")).write.options(
-        lineSep=RECORD_END, compression="gzip", maxRecordsPerFile=records_per_file
-    ).text(folder)
+    pages.sparkSession.dataSource.register(WarcSource)
+    written = page.select(record.cast("binary").alias("record")).write.format("warc")
+    written.option("recordsPerFile", records_per_file).mode("append").save(folder)
+
+
+# A gzip header with the extra field "sl": the record's length compressed, all headers included, and plain.
+MEMBER_START = struct.Struct("<4s6sH2sHII")
+GZIP_WITH_EXTRA = b"\x1f\x8b\x08\x04"
+NO_TIME = b"\0\0\0\0\0\xff"
+
+
+def compressed(record: bytes) -> bytes:
+    """A record as a gzip member of its own that says its length, unless that passes 32 bits."""
+    packer = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+    packed = packer.compress(record) + packer.flush()
+    end = struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
+    length = MEMBER_START.size + len(packed) + len(end)
+    if max(length, len(record)) >= 1 << 32:
+        return gzip.compress(record, mtime=0)
+    return MEMBER_START.pack(GZIP_WITH_EXTRA, NO_TIME, 12, b"sl", 8, length, len(record)) + packed + end
+
+
+def member_length(start: bytes) -> int | None:
+    """The compressed length that a gzip member beginning with ``start`` gives, if it does."""
+    if len(start) < MEMBER_START.size:
+        return None
+    magic, _, _, name, _, length, _ = MEMBER_START.unpack(start)
+    return length if (magic, name) == (GZIP_WITH_EXTRA, b"sl") else None
+
+
+@dataclass
+class Written(WriterCommitMessage):
+    """Files that a task has finished."""
+
+    paths: list[str]
+
+
+class WarcWriter(DataSourceArrowWriter):
+    """Writes the column ``record``; files get the name that readers look for once all tasks are done."""
+
+    def __init__(self, path: str, records_per_file: int) -> None:
+        self.path = path
+        self.records_per_file = records_per_file
+
+    def write(self, iterator: Iterator[RecordBatch]) -> Written:
+        store, root = fs.FileSystem.from_uri(self.path)
+        store.create_dir(root, recursive=True)
+        paths, file, count = [], None, 0
+        for batch in iterator:
+            for record in batch.column("record"):
+                if file is None:
+                    paths.append(f"{root}/_{uuid.uuid4().hex}.warc.gz")
+                    file = store.open_output_stream(paths[-1], compression=None)
+                file.write(compressed(record.as_py() + RECORD_END.encode()))
+                count += 1
+                if count % self.records_per_file == 0:
+                    file.close()
+                    file = None
+        if file is not None:
+            file.close()
+        return Written(paths)
+
+    def commit(self, messages: list[Written | None]) -> None:
+        store, _ = fs.FileSystem.from_uri(self.path)
+        for path in (path for message in messages if message for path in message.paths):
+            folder, _, name = path.rpartition("/")
+            store.move(path, f"{folder}/part-{name[1:]}")
+
+    def abort(self, messages: list[Written | None]) -> None:
+        store, _ = fs.FileSystem.from_uri(self.path)
+        for path in (path for message in messages if message for path in message.paths):
+            store.delete_file(path)
 
 
 class Files(InputPartition):
@@ -155,12 +230,6 @@ def header_lines(stream: io.BufferedIOBase) -> list[bytes]:
     return lines
 
 
-def skip(stream: io.BufferedIOBase, length: int) -> None:
-    """Step over bytes in pieces of at most a megabyte."""
-    while length > 0 and (passed := len(stream.read(min(length, 1 << 20)))):
-        length -= passed
-
-
 def records(stream: io.BufferedIOBase, conditions: list[Condition]) -> Iterator[tuple]:
     """Rows of ``SCHEMA`` for the records whose headers meet all conditions."""
     while line := stream.readline():
@@ -169,7 +238,7 @@ def records(stream: io.BufferedIOBase, conditions: list[Condition]) -> Iterator[
         headers = parse_headers(header_lines(stream))
         length = int(headers.get("content-length", 0))
         if not all(condition.holds(headers) for condition in conditions):
-            skip(stream, length)
+            stream.seek(length, io.SEEK_CUR)
             continue
         payload, size = stream.read(length), None
         if headers.get("content-type", "").startswith("application/http"):
@@ -180,6 +249,31 @@ def records(stream: io.BufferedIOBase, conditions: list[Condition]) -> Iterator[
         yield (*values, int(size or 0) if is_revisit else len(payload), None if is_revisit else payload)
 
 
+def compressed_records(file: io.BufferedReader, conditions: list[Condition]) -> Iterator[tuple]:
+    """Like ``records`` for a gzip file.
+
+    Of members that give their length only the headers are decompressed before the
+    conditions are tested.  From the first other member on, the file is read through.
+    """
+    while start := file.read(MEMBER_START.size):
+        file.seek(-len(start), io.SEEK_CUR)
+        length = member_length(start)
+        if length is None:
+            yield from records(io.BufferedReader(gzip.GzipFile(fileobj=file), 1 << 20), conditions)
+            return
+        end = file.tell() + length
+        unpacker, text = zlib.decompressobj(zlib.MAX_WBITS | 16), b""
+        while RECORD_END.encode() not in text and (piece := file.read(min(1024, end - file.tell()))):
+            text += unpacker.decompress(piece)
+        headers = parse_headers(text.partition(RECORD_END.encode())[0].splitlines()[1:])
+        if all(condition.holds(headers) for condition in conditions):
+            text += unpacker.decompress(file.read(end - file.tell()))
+            if not unpacker.eof:
+                raise EOFError("the archive ends inside a record")
+            yield from records(io.BytesIO(text), [])
+        file.seek(end)
+
+
 class WarcReader(DataSourceReader):
     """Plans files as partitions and keeps the conditions Spark hands over."""
 
@@ -221,13 +315,15 @@ class WarcReader(DataSourceReader):
         store, _ = fs.FileSystem.from_uri(self.path)
         for path in partition.paths:
             with store.open_input_file(path) as file:
-                packed = path.endswith(".gz")
-                stream = gzip.GzipFile(fileobj=file) if packed else file
-                yield from records(io.BufferedReader(stream, 1 << 20), self.conditions)
+                read = compressed_records if path.endswith(".gz") else records
+                yield from read(io.BufferedReader(file, 1 << 20), self.conditions)
 
 
 class WarcSource(DataSource):
-    """``spark.read.format("warc").load(folder)``; option ``partitionBytes`` sizes the partitions."""
+    """``spark.read.format("warc").load(folder)``; option ``partitionBytes`` sizes the partitions.
+
+    Writing appends whole records, given as bytes in the column ``record``.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -236,6 +332,9 @@ class WarcSource(DataSource):
     def schema(self) -> str:
         return SCHEMA
 
+    def writer(self, schema, overwrite: bool) -> WarcWriter:
+        return WarcWriter(self.options["path"], int(self.options.get("recordsPerFile", 50_000)))
+
     def reader(self, schema) -> WarcReader:
         return WarcReader(self.options["path"], int(self.options.get("partitionBytes", 128 << 20)))
 
