@@ -73,7 +73,8 @@ def close_pairs(distinct: DataFrame, max_bits: int) -> DataFrame:
         F.when(differing.bitwiseAND(F.shiftleft(F.lit(0xFF).cast("long"), 8 * at)) == 0, 1).otherwise(0)
         for at in range(BYTES)
     )
-    candidates = left.join(right, ["positions", "bytes"]).where(F.col("a") < F.col("b"))
+    # Merged, as the file the lists are made from looks small enough to be sent around whole.
+    candidates = left.join(right.hint("merge"), ["positions", "bytes"]).where(F.col("a") < F.col("b"))
     verified = candidates.where((equal_bytes >= shared) & (F.bit_count(differing) <= max_bits))
     return verified.select("a", "b").distinct()
 
@@ -92,12 +93,12 @@ def near_duplicates(
     rows = stored(rows.select("key", F.xxhash64("text").alias("text_hash"), "fingerprint"), "fingerprints")
     classes = stored(rows.groupBy("fingerprint").agg(F.min("key").alias("first")), "fingerprint-classes")
     linked = components(close_pairs(classes.select("fingerprint"), max_bits))
-    labelled = classes.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+    labelled = classes.join(linked.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     names = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = labelled.join(names, "component").select("fingerprint", "component", "component_id")
-    return rows.join(named, "fingerprint").select(
+    named = labelled.join(names.hint("merge"), "component").select("fingerprint", "component", "component_id")
+    return rows.join(named.hint("merge"), "fingerprint").select(
         F.col("key").alias(key), "text_hash", "fingerprint", "component", "component_id"
     )
 

@@ -12,7 +12,8 @@ def _towards_smallest(links: DataFrame, own: bool) -> DataFrame:
     """Link the neighbours of each node (``a``) to the smallest of them, or to the node if smaller."""
     smallest = F.min("b")
     lowest = links.groupBy("a").agg(F.least(smallest, "a" if own else smallest).alias("low"))
-    return links.join(lowest, "a")
+    # Merged, as links take far more memory than their compressed files suggest.
+    return links.join(lowest.hint("merge"), "a")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from ferry.operators.components import components
 from ferry.llm.fingerprints import close_pairs, fingerprint, keep_one_each, near_duplicates
+from ferry.workspace import stored
 
 
 def brute_fingerprint(text):
@@ -42,6 +44,17 @@ def test_pairs_match_brute_force(spark):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_pairs_are_found_without_sending_the_lists_to_the_driver(spark):
+    distinct = stored(spark.range(500).select(F.xxhash64("id").alias("fingerprint")), "fingerprints")
+    assert "Broadcast" not in plan_of(close_pairs(distinct, 2))
+    assert "Broadcast" not in plan_of(near_duplicates(distinct.select(F.col("fingerprint").alias("doc_id"), F.lit("a").alias("text"))))
+
+
+def plan_of(df):
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_match_brute_force(spark):
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(0, 40)] + [(100, k) for k in range(101, 140)]
