@@ -510,7 +510,9 @@ def merge_newest(
     commits, so a later run merges exactly the files it has not seen, whatever
     list it gets; a file committed but not yet listed is merged again, which
     changes nothing.  A damaged file raises after the files before it are merged.
-    Every ``compact_every`` commits, and at the end, the log is folded into the base.  Returns the number of files merged.
+    The log is folded into the base after ``compact_every`` commits, then after
+    twice as many and so on, and at the end, so rewriting the base costs no more
+    than the merges do.  Returns the number of files merged.
     """
     state = CurrentState(spark, table, columns)
     files = list(files)
@@ -544,10 +546,11 @@ def merge_newest(
         load_table(log_entries.select("file_id"), progress)
 
     commits = list(chunks(new, files_per_commit))
+    size = compact_every
     while commits:
-        merge(commits[:compact_every])
+        merge(commits[:size])
         state.compact()
-        commits = commits[compact_every:]
+        commits, size = commits[size:], 2 * size
     return len(new)
 
 
