@@ -456,10 +456,10 @@ def _finish(
 
 
 def append_widening(spark: SparkSession, files: Iterable[LandedFile], table: str) -> DataFrame:
-    """Append files in order with their own schemas; new fields widen the table.
+    """Append files with their own schemas; new fields widen the table.
 
-    Consecutive files of one writer version share their schema and are
-    appended in one job.  Rows already in the table read a new column as
+    Files of one writer version share their schema and are appended in one
+    job, versions in the order in which they first appear.  Rows already in the table read a new column as
     null, and a file lacking a column writes null there.  A narrowing type
     change is rejected and the table stays unchanged.  Returns
     ``file_id, rows_loaded``.
@@ -469,14 +469,8 @@ def append_widening(spark: SparkSession, files: Iterable[LandedFile], table: str
         return spark.createDataFrame([], "file_id bigint, rows_loaded bigint")
     ids = [f.file_id for f in files]
     before = _rows_per_file(spark, table, ids)
-    runs: list[list[LandedFile]] = []
-    for f in files:
-        if runs and f.schema_version is not None and runs[-1][-1].schema_version == f.schema_version:
-            runs[-1].append(f)
-        else:
-            runs.append([f])
-    for run in runs:
-        load_table(_read_group(spark, run, None), table, allow_new_columns=True)
+    for group in _by_version(files):
+        load_table(_read_group(spark, group, None), table, allow_new_columns=True)
     after = _rows_per_file(spark, table, ids)
     out = [(f.file_id, after.get(f.file_id, 0) - before.get(f.file_id, 0)) for f in files]
     return spark.createDataFrame(out, "file_id bigint, rows_loaded bigint")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ferry.__main__ import main
 from ferry.functions.schema import PERSON_SCHEMA
 from ferry.plans.external import load_external
-from ferry.plans.loads import landed_files, merge_newest
+from ferry.plans.loads import append_widening, landed_files, merge_newest
 from ferry.plans.rollback import withdraw_files
 from ferry.sources.avro import AVRO_FORMAT, read_avro
 from ferry.sources.landing import read_landed, with_locations
@@ -51,6 +51,17 @@ def test_rollback_laws(spark, landing):
     assert state() == before
 
 
+def test_files_of_one_version_are_appended_together(spark, landing):
+    _, log, records = landing
+    table = f"{work_database(spark)}.person"
+    versions = log.withColumn("schema_version", F.col("file_id").cast("int") % 2)
+    appended = append_widening(spark, landed_files(versions), table)
+    assert rows_of(appended) == [(1, 3), (2, 2), (3, 1)]
+    assert rows_of(spark.table(table).select(*records.columns)) == rows_of(records)
+    jobs = {path.rsplit("/part-", 1)[1].split("-", 1)[1].split("-c0")[0] for path in spark.table(table).inputFiles()}
+    assert len(jobs) == 3  # one made the empty table
+
+
 def test_external_load_sends_only_what_is_missing(spark, landing):
     _, _, records = landing
     store = {"path": run_folder(spark, "store")}
