@@ -25,7 +25,7 @@ from ferry.functions.schema import EXTRACT_COLUMNS, PERSON_COLUMNS, merge_fields
 from ferry.functions.text import render_records
 from ferry.operators import select
 from ferry.plans.repair import repair_files
-from ferry.sources.avro import AVRO_FORMAT, read_avro
+from ferry.sources.avro import AVRO_FORMAT, blocks_complete, read_avro
 from ferry.sources.current import POSITION, CurrentState
 from ferry.sources.export import write_csv, write_text_records
 from ferry.sources.landing import file_fields, read_landed
@@ -248,11 +248,11 @@ def load_files(
     """Load landed files as few Spark jobs as their health allows; report each file.
 
     The whole batch is appended in one parallel job.  If that job fails, the
-    batch is split in two and each half is tried again, down to single
-    files: a good file always lands with a successful group, and a damaged
-    file fails alone and leaves the table unchanged, since a failed job
-    commits nothing.  With d damaged files among n this takes about
-    2·d·log2(n) jobs instead of n.  Failures go to ``quarantine_table`` with
+    files are looked through for broken ones in one more job, and those are
+    tried alone, several at once.  If the rest fails as well, it is split in two
+    and each half is tried again, down to single files.  So a good file always
+    lands with a successful group, and a damaged file fails alone and leaves the
+    table unchanged, since a failed job commits nothing.  Failures go to ``quarantine_table`` with
     their error.
 
     Files are taken ``batch_files`` at a time, so the driver holds one
@@ -291,6 +291,30 @@ def is_damage(error: Exception) -> bool:
     return any(sign in str(error) for sign in DAMAGE)
 
 
+# Larger files are not held in memory to look through their blocks.
+LARGEST_LOOKED_THROUGH = 1 << 28
+
+
+def _broken_files(spark: SparkSession, files: Sequence[LandedFile]) -> list[LandedFile]:
+    """Those of the landed files whose Avro blocks break off; damage inside a block is not seen."""
+
+    @F.udf("boolean")
+    def complete(content):
+        return blocks_complete(bytes(content))
+
+    found = (
+        spark.read.format("binaryFile")
+        .option("ignoreCorruptFiles", "true")
+        .load([f.location for f in files])
+        .where(F.col("length").between(1, LARGEST_LOOKED_THROUGH))
+        .where(~complete("content"))
+        .select(F.regexp_extract("path", "/file_id=([^/]+)/[^/]*$", 1).cast("bigint").alias("file_id"))
+        .distinct()
+    )
+    ids = {r.file_id for r in found.toLocalIterator()}
+    return [f for f in files if f.file_id in ids]
+
+
 def _load_batch(
     spark: SparkSession,
     files: list[LandedFile],
@@ -302,19 +326,42 @@ def _load_batch(
     before = _rows_per_file(spark, table, ids)
     failed: dict[int, str] = {}
 
-    def attempt(group: list[LandedFile]) -> None:
+    def fail(file: LandedFile, err: Exception) -> None:
+        log.warning("file %s failed to load: %s", file.file_id, err)
+        failed[file.file_id] = str(err).splitlines()[0]
+
+    def read_alone(file: LandedFile) -> None:
+        try:
+            _read_group(spark, [file], reader_schema).write.format("noop").mode("overwrite").save()
+        except Exception as err:
+            if not is_damage(err):
+                raise
+            fail(file, err)
+
+    def attempt(group: list[LandedFile], looked_through: bool = False) -> None:
         try:
             load_table(_read_group(spark, group, reader_schema), table)
         except Exception as err:
             if not is_damage(err):
                 raise
             if len(group) == 1:
-                log.warning("file %s failed to load: %s", group[0].file_id, err)
-                failed[group[0].file_id] = str(err).splitlines()[0]
+                fail(group[0], err)
+                return
+            if not looked_through:
+                try:
+                    broken = _broken_files(spark, group)
+                except Exception as unreadable:
+                    if not is_damage(unreadable):
+                        raise
+                    broken = []  # such as a missing file: halving finds it
+                with ThreadPoolExecutor(max_workers=16) as pool:
+                    list(pool.map(read_alone, broken))
+                if rest := [f for f in group if f.file_id not in failed]:
+                    attempt(rest, True)
                 return
             middle = len(group) // 2
-            attempt(group[:middle])
-            attempt(group[middle:])
+            attempt(group[:middle], True)
+            attempt(group[middle:], True)
 
     if reader_schema is None:
         # Without a reader schema one file's schema is used for the whole

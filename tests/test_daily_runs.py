@@ -1,6 +1,9 @@
 """Daily runs, rollbacks and external loads over landed files made up for the tests."""
 
 import datetime as dt
+import glob
+import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +11,9 @@ from pyspark.sql import functions as F
 from ferry.__main__ import main
 from ferry.functions.schema import PERSON_SCHEMA
 from ferry.plans.external import load_external
-from ferry.plans.loads import append_widening, landed_files, merge_newest
+from ferry.plans.loads import _broken_files, append_widening, landed_files, merge_newest
 from ferry.plans.rollback import withdraw_files
-from ferry.sources.avro import AVRO_FORMAT, read_avro
+from ferry.sources.avro import AVRO_FORMAT, blocks_complete, read_avro
 from ferry.sources.landing import read_landed, with_locations
 from ferry.workspace import run_folder, work_database
 
@@ -62,6 +65,24 @@ def test_files_of_one_version_are_appended_together(spark, landing):
     assert len(jobs) == 3  # one made the empty table
 
 
+def test_broken_files_are_found_together(spark, landing):
+    root, log, _ = landing
+    copy = run_folder(spark, "landing")
+    shutil.copytree(root.removeprefix("file:"), copy.removeprefix("file:"))
+    files = list(landed_files(with_locations(log.drop("location"), copy)))
+    assert _broken_files(spark, files) == []
+    # Two of the copied files are cut off on purpose.
+    for file in files[:2]:
+        for path in glob.glob(f"{file.location.removeprefix('file:')}/part-*"):
+            os.truncate(path, os.path.getsize(path) - 20)
+            os.remove(os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc"))
+    assert _broken_files(spark, files) == files[:2]
+    whole = glob.glob(f"{files[2].location.removeprefix('file:')}/part-*")[0]
+    with open(whole, "rb") as source:
+        data = source.read()
+    assert blocks_complete(data) and not any(blocks_complete(data[:end]) for end in range(0, len(data), 7) if end > len(data) - 40)
+
+
 def test_external_load_sends_only_what_is_missing(spark, landing):
     _, _, records = landing
     store = {"path": run_folder(spark, "store")}
