@@ -10,9 +10,6 @@ from pyspark.sql import types as T
 from ferry.operators.components import components
 from ferry.workspace import stored
 
-# Marks of the two kinds of keys that connect records; source ids sort first.
-SOURCE, EMAIL = "0", "1"
-
 
 def _make_case_fold():
     """Unicode case folding as an Arrow-batched UDF that ships to workers by value."""
@@ -35,27 +32,20 @@ def resolve_identities(records: DataFrame) -> DataFrame:
     null if none of its records has one.  Null source ids and null or empty
     emails connect nothing.  Copies of a record (same file and position) give one row.
 
-    Records that share a key are never paired with each other: each links its
-    two keys, and the connected keys make a person.
+    Records that share a key are never paired with each other: each source id is
+    linked to the smallest one that has its email, and linked source ids make a person.
     """
     email = F.nullif(F.col("email"), F.lit(""))
     keyed = records.dropDuplicates(["file_id", "record_pos"]).select(
-        "file_id",
-        "record_pos",
-        "source_id",
-        F.concat(F.lit(SOURCE), "source_id").alias("source"),
-        F.concat(F.lit(EMAIL), case_fold(email)).alias("email"),
+        "file_id", "record_pos", "source_id", case_fold(email).alias("email")
     )
     keyed = stored(keyed, "keyed-records")
-    links = keyed.where("source IS NOT NULL AND email IS NOT NULL").select(
-        F.col("source").alias("a"), F.col("email").alias("b")
-    )
-    persons = components(links)
-    own = keyed.withColumn("node", F.coalesce("source", "email"))
-    person = F.coalesce("component", "node")
-    return own.join(persons, "node", "left").select(
-        "file_id",
-        "record_pos",
-        "source_id",
-        F.when(person.startswith(SOURCE), F.substr(person, F.lit(len(SOURCE) + 1))).alias("person_id"),
+    both = keyed.where("source_id IS NOT NULL AND email IS NOT NULL")
+    smallest = stored(both.groupBy("email").agg(F.min("source_id").alias("node")), "smallest-ids")
+    persons = components(both.join(smallest, "email").select(F.col("source_id").alias("a"), F.col("node").alias("b")))
+    columns = ["file_id", "record_pos", "source_id", "node"]
+    own = keyed.where("source_id IS NOT NULL").withColumn("node", F.col("source_id")).select(*columns)
+    found = keyed.where("source_id IS NULL").join(smallest, "email", "left").select(*columns)
+    return own.unionByName(found).join(persons, "node", "left").select(
+        "file_id", "record_pos", "source_id", F.coalesce("component", "node").alias("person_id")
     )

@@ -2,6 +2,8 @@
 
 import random
 
+from ferry.operators import identities
+from ferry.operators.components import components
 from ferry.operators.identities import resolve_identities
 
 SCHEMA = "file_id long, record_pos long, source_id string, email string"
@@ -40,3 +42,12 @@ def test_chains_of_ids_and_emails(spark):
     assert {(r.file_id, r.record_pos): r.person_id for r in found} == expected
     assert expected[8, 0] == "new-x" and expected[8, 2] is None
     assert resolve_identities(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_only_source_ids_are_linked(spark, monkeypatch):
+    linked = []
+    monkeypatch.setattr(identities, "components", lambda links: (linked.extend(map(tuple, links.collect())), components(links))[1])
+    rows = [(1, 0, "b", "X@x"), (1, 1, "a", "x@x"), (1, 2, None, "x@X"), (1, 3, "c", "y@x"), (1, 4, None, "z@x")]
+    found = identities.resolve_identities(spark.createDataFrame(rows, SCHEMA)).orderBy("record_pos").collect()
+    assert [r.person_id for r in found] == ["a", "a", "a", "c", None]
+    assert sorted(linked) == [("a", "a"), ("b", "a"), ("c", "c")]
