@@ -2,11 +2,13 @@
 
 import glob
 import json
+import zlib
 
 import pytest
 
 from ferry.__main__ import main
 from ferry.functions.schema import SchemaMismatch
+from ferry.plans.extract import listed_extract
 from ferry.sources.avro import write_avro
 from ferry.workspace import run_folder, work_database
 
@@ -76,3 +78,13 @@ def test_cli_extracts_without_loading(spark, capsys, tmp_path):
         assert [t.name for t in spark.catalog.listTables(database)] == ["person"]
     with pytest.raises(Exception, match="no_such"):
         main(["extract", "--table", f"{database}.no_such", "--output", out])
+
+
+def test_listed_records_travel_compressed(spark, monkeypatch):
+    database, shown, sent = work_database(spark), [], []
+    decompress = zlib.decompress
+    monkeypatch.setattr(zlib, "decompress", lambda packed: (sent.append(len(packed)), decompress(packed))[1])
+    people = spark.range(5000).selectExpr("id", "'Ayu' AS first_name", "'a\\nb' AS last_name", "'Peru' AS country")
+    assert listed_extract(spark, people, run_folder(spark, "out"), database, "Peru", shown.append) == 5000
+    assert sorted(shown) == sorted(f"id:{i}\nfirst_name:Ayu\nlast_name:a\nb\n" for i in range(5000))
+    assert 0 < sum(sent) < sum(map(len, shown)) / 4
