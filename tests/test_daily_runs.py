@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ferry.__main__ import main
 from ferry.functions.schema import PERSON_SCHEMA
+from ferry.plans import daily
 from ferry.plans.external import load_external
 from ferry.plans.loads import _broken_files, append_widening, landed_files, merge_newest
 from ferry.plans.rollback import withdraw_files
@@ -123,3 +124,19 @@ def test_daily_command_repeats_and_catches_up(spark, landing, capsys):
     assert spark.table(f"{database}.person").count() == 6
     assert rows_of(read_avro(spark, f"{output}/a")) == [(1,), (1,), (2,), (3,)]
     assert read_avro(spark, f"{output}/c").count() == 0
+
+
+def test_files_without_records_are_loaded_once(spark, landing, monkeypatch):
+    root, log, records = landing
+    copy = run_folder(spark, "landing")
+    shutil.copytree(root.removeprefix("file:"), copy.removeprefix("file:"))
+    records.drop("file_id").limit(0).coalesce(1).write.format(AVRO_FORMAT).save(f"{copy}/file_id=4")
+    more = log.drop("location").union(spark.createDataFrame([(4, dt.datetime(2026, 3, 1, 12))], "file_id long, landed_at timestamp"))
+    given = []
+    load = daily.load_files
+    monkeypatch.setattr(daily, "load_files", lambda spark, files, *rest: load(spark, given.append(files := list(files)) or files, *rest))
+    requests = spark.createDataFrame([], "request_id long, requested_at timestamp, country string, columns array<string>, output_format string, output_path string, header boolean, sep string, single_file boolean")
+    database = work_database(spark)
+    for _ in range(2):
+        daily.run_day(dt.date(2026, 3, 3), with_locations(more, copy), requests, f"{database}.person", run_folder(spark, "daily"), database)
+    assert [[f.file_id for f in files] for files in given] == [[1, 4, 2, 3], []]
