@@ -15,6 +15,7 @@ import sys
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import TaskContext
@@ -37,6 +38,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 ODD_SPACE = re.compile(r" (?:\s|\Z|(?<!\S ))")
 CACHED_CHUNKS = 300_000
 ID_BYTES = 4
+FRAME_ROWS = 500  # rows handed on at once; each holds up to a whole sequence
 
 PIECE = [
     StructField("key", StringType()),
@@ -158,6 +160,13 @@ def pieces_of(key: str, ids: bytes, length: int) -> Iterator[tuple]:
         yield key, at // ID_BYTES, len(piece) // ID_BYTES, piece, total
 
 
+def in_frames(rows: Iterator[tuple]) -> Iterator[pd.DataFrame]:
+    """Placed pieces in small frames, so that a task holds few finished sequences at once."""
+    columns = [field.name for field in PLACED]
+    while some := list(islice(rows, FRAME_ROWS)):
+        yield pd.DataFrame(some, columns=columns)
+
+
 def pack(
     docs: DataFrame,
     tokenizer_dir: str,
@@ -178,33 +187,37 @@ def pack(
     to ``length`` is padding.
     """
     end = packed_ids([end_id])
-    columns = [field.name for field in PLACED]
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = Encoder(tokenizer_dir, tokenizer)
         sequences = OpenSequences(length, open_sequences, TaskContext.get().partitionId())
-        for batch in batches:
-            done = []
-            for name, body in zip(batch["key"], batch["text"]):
-                for piece in pieces_of(name, encode(body or "") + end, length):
-                    done += sequences.add([piece])
-            yield pd.DataFrame(done, columns=columns)
-        yield pd.DataFrame(sequences.rest(), columns=columns)
+
+        def placed() -> Iterator[tuple]:
+            for batch in batches:
+                for name, body in zip(batch["key"], batch["text"]):
+                    for piece in pieces_of(name, encode(body or "") + end, length):
+                        yield from sequences.add([piece])
+            yield from sequences.rest()
+
+        return in_frames(placed())
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequences = OpenSequences(length, open_sequences, TaskContext.get().partitionId())
-        group, current = [], None
-        for batch in batches:
-            done = []
-            for row in batch.itertuples(index=False, name=None):
-                if (row[5], row[6]) != current:
-                    if group:
-                        done += sequences.add(group)
-                    group, current = [], (row[5], row[6])
-                group.append(row[:5])
-            yield pd.DataFrame(done, columns=columns)
-        last = sequences.add(group) if group else []
-        yield pd.DataFrame(last + sequences.rest(), columns=columns)
+
+        def merged() -> Iterator[tuple]:
+            group, current = [], None
+            for batch in batches:
+                for row in batch.itertuples(index=False, name=None):
+                    if (row[5], row[6]) != current:
+                        if group:
+                            yield from sequences.add(group)
+                        group, current = [], (row[5], row[6])
+                    group.append(row[:5])
+            if group:
+                yield from sequences.add(group)
+            yield from sequences.rest()
+
+        return in_frames(merged())
 
     rows = docs.select(
         F.col(key).cast("string").alias("key"), F.col(text).cast("string").alias("text")

@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ferry.llm.jobs import packed_sequences
-from ferry.llm.packing import Encoder, pack
+from ferry.llm.packing import FRAME_ROWS, Encoder, in_frames, pack
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no folder of tokenizers")
@@ -62,3 +62,11 @@ def test_digests_follow_the_ids(spark, encode, prose, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     digests = {r.doc_id: r.ids_crc32 for r in packed_sequences(spark, str(tmp_path), FOLDER).collect()}
     assert digests == {key: zlib.crc32(encode(text).tobytes()) for key, text in texts.items()}
+
+
+def test_placed_pieces_are_handed_on_in_small_frames():
+    made = []
+    rows = (made.append(n) or ("1", n, 1, b"", 1, 0, n, 0, 1, 0) for n in range(2 * FRAME_ROWS + 1))
+    frames = in_frames(rows)
+    assert len(next(frames)) == FRAME_ROWS == len(made)
+    assert [len(frame) for frame in frames] == [FRAME_ROWS, 1]
